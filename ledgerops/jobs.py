@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerops.plans import controls, order_kpis, ops_kpis, revenue_reports
+from ledgerops.plans import approx, controls, history, order_kpis, ops_kpis, revenue_reports, scorecard
 from ledgerops.plans.layers import ModelLayers
 from ledgerops.sources.extracts import current_orders, invoice_event_rows, read_extracts
 
@@ -277,3 +277,36 @@ def dangling_consultation_links(spark: SparkSession, tables_dir: str) -> DataFra
     m = layers(spark, tables_dir)
     return controls.dangling_consultation_links(m.staged_consultations,
                                                 current_orders(m.extracts.order_ledger))
+
+
+# --- headline, history and approximate statistics ------------------------------------
+
+def ops_kpi_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = layers(spark, tables_dir)
+    return scorecard.ops_kpi_scorecard(m.enriched_orders, m.enriched_consultations,
+                                       m.consultations_per_order)
+
+
+def daily_open_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.daily_open_backlog(layers(spark, tables_dir).extracts.consultations)
+
+
+def revenue_restatement_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = layers(spark, tables_dir)
+    return history.revenue_restatement_by_month(m.extracts.order_ledger, m.rates)
+
+
+def approx_resolution_time_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_resolution_time_percentiles(layers(spark, tables_dir).enriched_consultations)
+
+
+def approx_payment_lag_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_payment_lag_percentiles(layers(spark, tables_dir).enriched_orders)
+
+
+def approx_assignee_median_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_assignee_median_hours(layers(spark, tables_dir).enriched_consultations)
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_customers_by_month(layers(spark, tables_dir).enriched_consultations)

@@ -40,7 +40,7 @@ def stage_order_rows(order_rows: DataFrame, keep_version: bool = False) -> DataF
         "user_country", "order_currency", "order_amount",
         F.col("refund_amount").alias("order_refund_amount"),
         "order_status",
-        *([F.col("exported_at")] if keep_version else []),
+        *(_version_column(o) if keep_version else []),
     )
 
 
@@ -75,7 +75,7 @@ def stage_consultation_rows(rows: DataFrame, keep_version: bool = False) -> Data
         F.col("resolution_time").alias("resolution_timestamp"),
         F.to_date("resolution_time").alias("resolution_date"),
         "assignee", "consultation_type", "current_status",
-        *([F.col("exported_at")] if keep_version else []),
+        *(_version_column(c) if keep_version else []),
     )
 
 
@@ -214,5 +214,6 @@ def enriched_consultations(staged: DataFrame) -> DataFrame:
 
 
 def _version_column(df: DataFrame) -> list:
-    """Carry ``exported_at`` through when a model is applied to every version."""
-    return [F.col("exported_at")] if "exported_at" in df.columns else []
+    """Columns carried through when a model is applied to version rows:
+    ``exported_at`` and any bookkeeping column whose name starts with '_'."""
+    return [F.col(c) for c in df.columns if c == "exported_at" or c.startswith("_")]
