@@ -310,3 +310,54 @@ def approx_assignee_median_hours(spark: SparkSession, tables_dir: str) -> DataFr
 
 def approx_distinct_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_distinct_customers_by_month(layers(spark, tables_dir).enriched_consultations)
+
+
+# --- loads, incremental stores and the daily refresh -----------------------------------
+# These jobs write tables. With no location given they use a fresh folder under
+# the session's shared work folder (spark.checkpoint.dir).
+
+def _load(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
+    from ledgerops.plans.loading import load_extract
+    from ledgerops.sources.extracts import table_path
+    from ledgerops.sources.tables import job_folder
+    return load_extract(spark, table_path(tables_dir, entity), entity, job_folder(spark, f"load_{entity}"))
+
+
+def load_order_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load(spark, tables_dir, "order_ledger")
+
+
+def load_invoice_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load(spark, tables_dir, "invoice_events")
+
+
+def load_consultation_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load(spark, tables_dir, "consultations")
+
+
+def _apply_batches(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
+    from ledgerops.sources.batch_store import BatchStore
+    from ledgerops.sources.extracts import read_extract, table_path
+    from ledgerops.sources.schemas import VERSION_KEYS
+    from ledgerops.sources.tables import job_folder
+    store = BatchStore(spark, job_folder(spark, f"store_{entity}"), VERSION_KEYS.get(entity))
+    store.apply(read_extract(spark, table_path(tables_dir, entity), entity))
+    return store.current()
+
+
+def merge_order_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _apply_batches(spark, tables_dir, "order_ledger")
+
+
+def merge_consultation_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _apply_batches(spark, tables_dir, "consultations")
+
+
+def append_invoice_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _apply_batches(spark, tables_dir, "invoice_events")
+
+
+def daily_model_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerops.plans.refresh import refresh_models
+    from ledgerops.sources.tables import job_folder
+    return refresh_models(spark, read_extracts(spark, tables_dir), job_folder(spark, "model_refresh"))
