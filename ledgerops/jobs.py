@@ -361,3 +361,58 @@ def daily_model_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerops.plans.refresh import refresh_models
     from ledgerops.sources.tables import job_folder
     return refresh_models(spark, read_extracts(spark, tables_dir), job_folder(spark, "model_refresh"))
+
+
+# --- live monitors (Structured Streaming) ------------------------------------------------
+# Each run streams the extract(s) into a fresh store under the shared work folder
+# and returns the monitor's result once all available input is processed.
+
+def _stream_store(spark: SparkSession, name: str) -> str:
+    from ledgerops.sources.tables import job_folder
+    return job_folder(spark, name)
+
+
+def stream_consultation_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerops.streaming import monitors
+    from ledgerops.streaming.engine import table_glob
+    return monitors.run_consultation_status_counts(
+        spark, table_glob(tables_dir, "consultations"), _stream_store(spark, "stream_status_counts"))
+
+
+def stream_daily_sla_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerops.streaming import monitors
+    from ledgerops.streaming.engine import table_glob
+    return monitors.run_daily_sla_breaches(
+        spark, table_glob(tables_dir, "consultations"), _stream_store(spark, "stream_sla_breaches"))
+
+
+def stream_hourly_consultation_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerops.streaming import monitors
+    from ledgerops.streaming.engine import table_glob
+    return monitors.run_hourly_consultation_intake(
+        spark, table_glob(tables_dir, "consultations"), _stream_store(spark, "stream_intake"))
+
+
+def stream_recognized_revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerops.streaming import monitors
+    from ledgerops.streaming.engine import table_glob
+    rates = layers(spark, tables_dir).rates
+    return monitors.run_recognized_revenue_by_month(
+        spark, table_glob(tables_dir, "order_ledger"), _stream_store(spark, "stream_revenue"), rates)
+
+
+def stream_invoice_group_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerops.streaming import monitors
+    from ledgerops.streaming.engine import table_glob
+    rates = layers(spark, tables_dir).rates
+    return monitors.run_invoice_group_totals(
+        spark, table_glob(tables_dir, "invoice_events"), _stream_store(spark, "stream_invoice_groups"), rates)
+
+
+def stream_uninvoiced_paid_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerops.streaming import monitors
+    from ledgerops.streaming.engine import table_glob
+    rates = layers(spark, tables_dir).rates
+    return monitors.run_uninvoiced_paid_orders(
+        spark, table_glob(tables_dir, "order_ledger"), table_glob(tables_dir, "invoice_events"),
+        _stream_store(spark, "stream_uninvoiced"), rates)

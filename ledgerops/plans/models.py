@@ -46,7 +46,12 @@ def stage_order_rows(order_rows: DataFrame, keep_version: bool = False) -> DataF
 
 def staged_invoices(invoice_events: DataFrame) -> DataFrame:
     """Distinct invoice events with their type and text surrogate key."""
-    i = invoice_event_rows(invoice_events)
+    return stage_invoice_rows(invoice_event_rows(invoice_events))
+
+
+def stage_invoice_rows(rows: DataFrame) -> DataFrame:
+    """The invoice staging projection applied to event rows as they are."""
+    i = rows
     return i.select(
         R.invoice_surrogate_key(F.col("order_id"), F.col("invoice_id"), F.col("invoice_status"),
                                 F.col("refund_amount")).alias("invoice_sk"),
