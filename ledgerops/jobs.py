@@ -416,3 +416,9 @@ def stream_uninvoiced_paid_orders(spark: SparkSession, tables_dir: str) -> DataF
     return monitors.run_uninvoiced_paid_orders(
         spark, table_glob(tables_dir, "order_ledger"), table_glob(tables_dir, "invoice_events"),
         _stream_store(spark, "stream_uninvoiced"), rates)
+
+
+def churn_risk_from_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerops.plans.churn import churn_risk_from_contacts as score
+    m = layers(spark, tables_dir)
+    return score(m.enriched_orders, m.enriched_consultations, m.consultations_per_order)
