@@ -9,18 +9,23 @@ from pyspark.sql import functions as F
 def latest_version(df: DataFrame, key: str, version_col: str) -> DataFrame:
     """Keep, per ``key``, the row with the greatest ``version_col``.
 
-    Written as a ``max_by`` aggregation rather than a ``row_number`` window so
+    Written as ``max_by`` aggregations rather than a ``row_number`` window so
     that Spark combines versions map-side before the shuffle: a key holding a
     large share of all rows collapses to one row per input partition instead of
-    landing whole in one task. Rows tied on the version are identical copies, so
-    whichever ``max_by`` returns is the same row. Rows without a key or a
-    version cannot be placed and are left out.
+    landing whole in one task. Each column gets its own ``max_by``: rows tied
+    on the version are identical copies, so the columns always come from the
+    same version, and Catalyst drops the aggregates of columns no consumer
+    reads -- the Parquet scan then reads only the columns a report needs.
+    Rows without a key or a version cannot be placed and are left out.
     """
     cols = df.columns
-    return (df.filter(F.col(key).isNotNull() & F.col(version_col).isNotNull())
+    version = F.col(version_col)
+    aggs = [F.max(version).alias(c) if c == version_col else F.max_by(F.col(c), version).alias(c)
+            for c in cols if c != key]
+    return (df.filter(F.col(key).isNotNull() & version.isNotNull())
               .groupBy(key)
-              .agg(F.max_by(F.struct(*cols), F.col(version_col)).alias("_latest"))
-              .select(*[F.col("_latest")[c].alias(c) for c in cols]))
+              .agg(*aggs)
+              .select(*cols))
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

@@ -41,6 +41,7 @@ from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerops.operators.intervals import latest_per_period
 from ledgerops.operators.versions import distinct_rows, latest_version
 from ledgerops.sources.tables import new_run_id
 
@@ -107,11 +108,9 @@ class BatchStore:
         if self.key is None:
             reduced = distinct_rows(dated)
         else:
-            cols = dated.columns
-            reduced = (dated.where(F.col(self.key).isNotNull())
-                       .groupBy(BATCH_COLUMN, self.key)
-                       .agg(F.max_by(F.struct(*cols), F.col(self.version_col)).alias("_v"))
-                       .select(*[F.col("_v")[c].alias(c) for c in cols]))
+            reduced = latest_per_period(dated.drop(BATCH_COLUMN), self.key,
+                                        F.to_date(F.col(self.version_col)), self.version_col) \
+                .withColumnRenamed("_period", BATCH_COLUMN)
         inbox = f"{self.root}/inbox/{new_run_id()}"
         partitions = self.spark.conf.get("spark.sql.shuffle.partitions")
         (reduced.repartitionByRange(int(partitions), BATCH_COLUMN).sortWithinPartitions(BATCH_COLUMN)
