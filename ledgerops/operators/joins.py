@@ -9,30 +9,26 @@ from pyspark.sql import functions as F
 def full_outer_on_key(one_side: DataFrame, many_side: DataFrame, key: str) -> DataFrame:
     """Full outer equi-join of a side with unique keys to a side that may repeat them.
 
-    Same rows as ``one_side.join(many_side, key, "full")``: every pair of
-    matching rows, plus the unmatched rows of either side with the other
-    side's columns NULL; NULL keys never match. ``key`` holds the value of
-    whichever side is present.
-
-    Built as ``many_side LEFT JOIN one_side`` united with the ``one_side`` rows
-    whose key the other side lacks. Adaptive execution can split a hot key of
-    the many-side partition in a left outer join, which it cannot do in a full
-    outer join; the anti-join reads only the distinct keys of ``many_side``,
-    already one row per key.
+    Every pair of matching rows, plus the unmatched rows of either side with
+    the other side's columns NULL; NULL keys never match, and ``key`` holds
+    the value of whichever side is present.
+
+    Both inputs are meant to be aggregates already (one row per key on one
+    side, a bounded number per key on the other), so no key can be hot here:
+    a plain sort-merge full outer join reads each side once, and the side that
+    arrives hash-partitioned on ``key`` from its own aggregation is not
+    shuffled again.
     """
-    matched_and_many = many_side.join(one_side, on=key, how="left")
-    many_keys = many_side.select(key).where(F.col(key).isNotNull()).distinct()
-    only_one = one_side.join(many_keys, on=key, how="left_anti")
-    return matched_and_many.unionByName(only_one, allowMissingColumns=True)
+    return one_side.join(many_side, on=key, how="full")
 
 
 def attach_by_key(facts: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
     """Left-join a table with one row per key onto fact rows, keeping every fact row.
 
-    Fact rows with a NULL key cannot match, so they bypass the join instead of
-    all hashing to one shuffle partition; the remaining hot keys are left to
-    adaptive skew-join splitting.
+    ``per_key`` is an aggregate (one row per key). When it is small, adaptive
+    execution broadcasts it after measuring it, and the facts are not shuffled
+    at all; otherwise the sort-merge join's skew handling splits the partition
+    of a hot key -- including the one holding every NULL key, which never
+    matches -- into several tasks.
     """
-    with_key = facts.where(F.col(key).isNotNull()).join(per_key, on=key, how="left")
-    without_key = facts.where(F.col(key).isNull())
-    return with_key.unionByName(without_key, allowMissingColumns=True)
+    return facts.join(per_key, on=key, how="left")
