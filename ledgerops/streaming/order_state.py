@@ -24,35 +24,36 @@ OUTPUT_SCHEMA = T.StructType([T.StructField("order_id", T.StringType(), True)] +
 ORDER_FIELDS = ["customer_id", "product_name", "order_paid_date", "order_net_revenue_eur"]
 
 
-def _step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    current = dict(zip(STATE_SCHEMA.fieldNames(), state.get)) if state.exists else {
-        "has_order": False, "customer_id": None, "product_name": None, "order_paid_date": None,
-        "order_net_revenue_eur": None, "last_export": None, "first_revenue_invoice": None}
-    before = dict(current)
-    for pdf in batches:
-        orders = pdf[pdf["_kind"] == "order"]
-        if not orders.empty:
-            newest = orders.loc[orders["exported_at"].idxmax()]
-            if current["last_export"] is None or newest["exported_at"] > current["last_export"]:
-                current.update({f: (None if pd.isna(newest[f]) else newest[f]) for f in ORDER_FIELDS})
-                current["last_export"] = newest["exported_at"]
-                current["has_order"] = True
-        invoices = pdf[pdf["_kind"] == "invoice"]["first_revenue_invoice"].dropna()
-        if not invoices.empty:
-            first = invoices.min()
-            if current["first_revenue_invoice"] is None or first < current["first_revenue_invoice"]:
-                current["first_revenue_invoice"] = first
-    if current != before:
-        state.update(tuple(current[f] for f in STATE_SCHEMA.fieldNames()))
-        yield pd.DataFrame([[key[0]] + [current[f] for f in STATE_SCHEMA.fieldNames()]],
-                           columns=OUTPUT_SCHEMA.fieldNames())
-
-
 def order_invoice_state(merged: DataFrame) -> DataFrame:
     """Per order id: newest order version and earliest revenue-invoice date, emitted on change.
 
     ``merged`` holds tagged rows of both streams (``_kind`` 'order' or
     'invoice'); an older order version arriving late never overrides a newer one.
+    The state function is a closure, so Spark ships it to the Python workers
+    by value and they need nothing but pandas and pyspark.
     """
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        current = dict(zip(STATE_SCHEMA.fieldNames(), state.get)) if state.exists else {
+            "has_order": False, "customer_id": None, "product_name": None, "order_paid_date": None,
+            "order_net_revenue_eur": None, "last_export": None, "first_revenue_invoice": None}
+        before = dict(current)
+        for pdf in batches:
+            orders = pdf[pdf["_kind"] == "order"]
+            if not orders.empty:
+                newest = orders.loc[orders["exported_at"].idxmax()]
+                if current["last_export"] is None or newest["exported_at"] > current["last_export"]:
+                    current.update({f: (None if pd.isna(newest[f]) else newest[f]) for f in ORDER_FIELDS})
+                    current["last_export"] = newest["exported_at"]
+                    current["has_order"] = True
+            invoices = pdf[pdf["_kind"] == "invoice"]["first_revenue_invoice"].dropna()
+            if not invoices.empty:
+                first = invoices.min()
+                if current["first_revenue_invoice"] is None or first < current["first_revenue_invoice"]:
+                    current["first_revenue_invoice"] = first
+        if current != before:
+            state.update(tuple(current[f] for f in STATE_SCHEMA.fieldNames()))
+            yield pd.DataFrame([[key[0]] + [current[f] for f in STATE_SCHEMA.fieldNames()]],
+                               columns=OUTPUT_SCHEMA.fieldNames())
+
     return merged.groupBy("order_id").applyInPandasWithState(
-        _step, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        step, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
