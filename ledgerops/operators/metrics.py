@@ -39,7 +39,3 @@ def approx_percentiles(values: Column, probs: Sequence[float], accuracy: int = 1
     """
     return F.percentile_approx(values.cast("double"), list(probs), accuracy)
 
-
-def sum_or_null(values: Column) -> Column:
-    """SQL ``sum``: NULLs skipped, NULL when every value is NULL."""
-    return F.sum(values)

@@ -35,7 +35,3 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     """
     return df.dropDuplicates()
 
-
-def latest_version_before(df: DataFrame, key: str, version_col: str, cutoff) -> DataFrame:
-    """``latest_version`` of the rows whose version is strictly before ``cutoff``."""
-    return latest_version(df.filter(F.col(version_col) < cutoff), key, version_col)

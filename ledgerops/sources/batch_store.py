@@ -112,9 +112,12 @@ class BatchStore:
                                         F.to_date(F.col(self.version_col)), self.version_col) \
                 .withColumnRenamed("_period", BATCH_COLUMN)
         inbox = f"{self.root}/inbox/{new_run_id()}"
-        partitions = self.spark.conf.get("spark.sql.shuffle.partitions")
-        (reduced.repartitionByRange(int(partitions), BATCH_COLUMN).sortWithinPartitions(BATCH_COLUMN)
-                .write.parquet(inbox))
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        # Range-partitioned on (date, key): days stay clustered for row-group
+        # pruning, and a day holding a large share of all rows is split by key
+        # ranges across several tasks instead of landing in one.
+        order = [BATCH_COLUMN] + ([self.key] if self.key else [])
+        reduced.repartitionByRange(partitions, *order).sortWithinPartitions(*order).write.parquet(inbox)
         days = self.spark.read.parquet(inbox).select(BATCH_COLUMN).distinct().collect()
         return inbox, sorted(r[0] for r in days)
 
