@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each query returns.
+"""SQL statements (DuckDB dialect) of what each query returns.
 
 ``models.sql`` defines the model layer as a WITH chain over the raw tables
 (registered as views named order_ledger, invoice_events, consultations and
@@ -20,6 +20,6 @@ def available() -> list[str]:
                   if p.name.endswith(".sql") and p.name != "models.sql")
 
 
-def reference_sql(name: str) -> str:
+def query_sql(name: str) -> str:
     """The full statement for one query: the model WITH chain plus its SELECT."""
     return _read("models") + "\n" + _read(name)
