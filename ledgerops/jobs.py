@@ -422,3 +422,18 @@ def churn_risk_from_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerops.plans.churn import churn_risk_from_contacts as score
     m = layers(spark, tables_dir)
     return score(m.enriched_orders, m.enriched_consultations, m.consultations_per_order)
+
+
+# --- further reports ----------------------------------------------------------------
+
+def revenue_gap_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue_reports.revenue_gap_by_country(layers(spark, tables_dir).revenue_reconciliation)
+
+
+def refund_lag_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = layers(spark, tables_dir)
+    return revenue_reports.refund_lag_by_product(m.enriched_invoices, m.enriched_orders)
+
+
+def reopened_consultations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.reopened_consultations(layers(spark, tables_dir).extracts.consultations)

@@ -83,3 +83,27 @@ def revenue_restatement_by_month(order_ledger: DataFrame, rates: Mapping[str, ob
         net_close.alias("net_at_close_eur"),
         net_now.alias("net_now_eur"),
         (net_now - net_close).cast(R.EUR_AMOUNT).alias("restatement_eur"))
+
+
+def reopened_consultations(consultations: DataFrame) -> DataFrame:
+    """Consultations that were resolved and later open again, per consultation month.
+
+    From the version history: a consultation is reopened when some version
+    with status 'done' is followed, at a later export, by a version in an open
+    category. Two aggregates per consultation (first resolved export, last
+    open export) answer it without ordering the versions, so the work combines
+    map-side however many versions a consultation has. The month is that of
+    the newest version's opening time.
+    """
+    rows = consultations.where(F.col("consultation_id").isNotNull() & F.col("exported_at").isNotNull())
+    status, exported = F.col("current_status"), F.col("exported_at")
+    per_case = rows.groupBy("consultation_id").agg(
+        F.min(F.when(R.is_resolved(status), exported)).alias("_first_resolved"),
+        F.max(F.when(R.is_stuck(status), exported)).alias("_last_open"),
+        F.max_by(F.col("consultation_date"), exported).alias("_opened"))
+    reopened = F.coalesce(F.col("_last_open") > F.col("_first_resolved"), F.lit(False))
+    return per_case.groupBy(R.month_start(F.to_date("_opened")).alias("consultation_month")).agg(
+        F.count(F.lit(1)).alias("consultations"),
+        F.count_if(reopened).alias("reopened_consultations"),
+    ).withColumn("reopen_rate", F.try_divide(F.col("reopened_consultations").cast("double"),
+                                             F.col("consultations").cast("double")))

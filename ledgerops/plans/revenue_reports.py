@@ -167,3 +167,34 @@ def uninvoiced_order_flags(enriched_orders: DataFrame, invoice_rows: DataFrame,
 def last_export_date(order_ledger: DataFrame) -> _dt.date | None:
     """Calendar date of the greatest exported_at: the default as-of of the flags."""
     return order_ledger.agg(F.to_date(F.max("exported_at"))).first()[0]
+
+
+def revenue_gap_by_country(recon: DataFrame) -> DataFrame:
+    """Revenue gap per customer country and discrepancy class (country of the order side;
+    NULL for invoice groups without a paid order), to see where mismatches concentrate."""
+    return recon.groupBy("user_country", "discrepancy_type").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        count_true(~F.col("is_reconciled")).alias("mismatched_rows"),
+        *_gap_sums())
+
+
+def refund_lag_by_product(enriched_invoices: DataFrame, enriched_orders: DataFrame) -> DataFrame:
+    """Days from payment to the refund booking, per product line.
+
+    Refund events (refund amount above zero) of known orders, measured from
+    the order's paid date to the event's revenue date (refund date, else
+    booking date); unpaid orders give no lag. Median and P90 with linear
+    interpolation, and the refunded EUR amount.
+    """
+    from ledgerops.operators.metrics import exact_percentiles
+    refunds = enriched_invoices.where(F.col("invoice_refund_amount") > 0) \
+        .select("order_id", "invoice_revenue_date", "invoice_refund_amount_eur")
+    orders = enriched_orders.select("order_id", "product_name", "order_paid_date")
+    lag = R.day_difference(F.col("invoice_revenue_date"), F.col("order_paid_date"))
+    return refunds.join(orders, "order_id", "inner").groupBy("product_name").agg(
+        F.count(F.lit(1)).alias("refund_events"),
+        F.count(lag).alias("events_counted"),
+        exact_percentiles(lag, [0.5, 0.9]).alias("_p"),
+        F.sum("invoice_refund_amount_eur").alias("refund_amount_eur"),
+    ).select("product_name", "refund_events", "events_counted", F.col("_p")[0].alias("median_days"),
+             F.col("_p")[1].alias("p90_days"), "refund_amount_eur")
