@@ -12,8 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerops.plans import approx, controls, history, order_kpis, ops_kpis, revenue_reports, scorecard
+from ledgerops.plans.churn import churn_risk_from_contacts as churn_score
 from ledgerops.plans.layers import ModelLayers
-from ledgerops.sources.extracts import current_orders, invoice_event_rows, read_extracts
+from ledgerops.plans.loading import load_extract
+from ledgerops.plans.refresh import refresh_models
+from ledgerops.sources.batch_store import BatchStore
+from ledgerops.sources.extracts import (current_orders, invoice_event_rows, read_extract, read_extracts,
+                                        table_path)
+from ledgerops.sources.schemas import VERSION_KEYS
+from ledgerops.sources.tables import job_folder
+from ledgerops.streaming import monitors
+from ledgerops.streaming.engine import table_glob
 
 
 def layers(spark: SparkSession, tables_dir: str) -> ModelLayers:
@@ -317,9 +326,6 @@ def approx_distinct_customers_by_month(spark: SparkSession, tables_dir: str) ->
 # the session's shared work folder (spark.checkpoint.dir).
 
 def _load(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
-    from ledgerops.plans.loading import load_extract
-    from ledgerops.sources.extracts import table_path
-    from ledgerops.sources.tables import job_folder
     return load_extract(spark, table_path(tables_dir, entity), entity, job_folder(spark, f"load_{entity}"))
 
 
@@ -336,10 +342,6 @@ def load_consultation_extract(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def _apply_batches(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
-    from ledgerops.sources.batch_store import BatchStore
-    from ledgerops.sources.extracts import read_extract, table_path
-    from ledgerops.sources.schemas import VERSION_KEYS
-    from ledgerops.sources.tables import job_folder
     store = BatchStore(spark, job_folder(spark, f"store_{entity}"), VERSION_KEYS.get(entity))
     store.apply(read_extract(spark, table_path(tables_dir, entity), entity))
     return store.current()
@@ -358,8 +360,6 @@ def append_invoice_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_model_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerops.plans.refresh import refresh_models
-    from ledgerops.sources.tables import job_folder
     return refresh_models(spark, read_extracts(spark, tables_dir), job_folder(spark, "model_refresh"))
 
 
@@ -368,50 +368,37 @@ def daily_model_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 # and returns the monitor's result once all available input is processed.
 
 def _stream_store(spark: SparkSession, name: str) -> str:
-    from ledgerops.sources.tables import job_folder
     return job_folder(spark, name)
 
 
 def stream_consultation_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerops.streaming import monitors
-    from ledgerops.streaming.engine import table_glob
     return monitors.run_consultation_status_counts(
         spark, table_glob(tables_dir, "consultations"), _stream_store(spark, "stream_status_counts"))
 
 
 def stream_daily_sla_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerops.streaming import monitors
-    from ledgerops.streaming.engine import table_glob
     return monitors.run_daily_sla_breaches(
         spark, table_glob(tables_dir, "consultations"), _stream_store(spark, "stream_sla_breaches"))
 
 
 def stream_hourly_consultation_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerops.streaming import monitors
-    from ledgerops.streaming.engine import table_glob
     return monitors.run_hourly_consultation_intake(
         spark, table_glob(tables_dir, "consultations"), _stream_store(spark, "stream_intake"))
 
 
 def stream_recognized_revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerops.streaming import monitors
-    from ledgerops.streaming.engine import table_glob
     rates = layers(spark, tables_dir).rates
     return monitors.run_recognized_revenue_by_month(
         spark, table_glob(tables_dir, "order_ledger"), _stream_store(spark, "stream_revenue"), rates)
 
 
 def stream_invoice_group_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerops.streaming import monitors
-    from ledgerops.streaming.engine import table_glob
     rates = layers(spark, tables_dir).rates
     return monitors.run_invoice_group_totals(
         spark, table_glob(tables_dir, "invoice_events"), _stream_store(spark, "stream_invoice_groups"), rates)
 
 
 def stream_uninvoiced_paid_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerops.streaming import monitors
-    from ledgerops.streaming.engine import table_glob
     rates = layers(spark, tables_dir).rates
     return monitors.run_uninvoiced_paid_orders(
         spark, table_glob(tables_dir, "order_ledger"), table_glob(tables_dir, "invoice_events"),
@@ -419,9 +406,8 @@ def stream_uninvoiced_paid_orders(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def churn_risk_from_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerops.plans.churn import churn_risk_from_contacts as score
     m = layers(spark, tables_dir)
-    return score(m.enriched_orders, m.enriched_consultations, m.consultations_per_order)
+    return churn_score(m.enriched_orders, m.enriched_consultations, m.consultations_per_order)
 
 
 # --- further reports ----------------------------------------------------------------

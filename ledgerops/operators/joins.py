@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def full_outer_on_key(one_side: DataFrame, many_side: DataFrame, key: str) -> DataFrame:

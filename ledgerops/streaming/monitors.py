@@ -13,7 +13,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerops.functions import rules as R
 from ledgerops.plans.models import (enriched_consultations, enriched_invoices, enriched_orders,
