@@ -51,13 +51,17 @@ def approx_percentiles_total(df: DataFrame, value: str, probs: list[float], coun
                              names: list[str]) -> DataFrame:
     """One row: exact count of non-NULL values and approximate percentiles.
 
-    The global count is one cheap scalar; it chooses between the exact and
-    the sketch aggregate for the single group.
+    One pass computes the count and the sketch together; only when the count
+    shows at most ``EXACT_LIMIT`` values is the (then small) exact aggregate
+    used instead, so large inputs are read once.
     """
-    n = df.where(F.col(value).isNotNull()).count()
-    p = (exact_percentiles(F.col(value), probs) if n <= EXACT_LIMIT
-         else approx_percentiles(F.col(value), probs, SKETCH_ACCURACY))
-    return df.agg(F.count(value).alias(count_name), p.alias("_p")) \
+    sketch = df.agg(F.count(value).alias(count_name),
+                    approx_percentiles(F.col(value), probs, SKETCH_ACCURACY).alias("_p")) \
+        .select(count_name, *[F.col("_p")[i].alias(nm) for i, nm in enumerate(names)])
+    row = sketch.first()
+    if row[count_name] > EXACT_LIMIT:
+        return df.sparkSession.createDataFrame([tuple(row)], sketch.schema)
+    return df.agg(F.count(value).alias(count_name), exact_percentiles(F.col(value), probs).alias("_p")) \
         .select(count_name, *[F.col("_p")[i].alias(nm) for i, nm in enumerate(names)])
 
 

@@ -69,3 +69,15 @@ def test_refresh_writes_all_models_and_publishes(spark, scratch):
         a = spark.read.parquet(f"{scratch}/wh/runs/{first_run}/{model}").collect()
         b = read_published(spark, f"{scratch}/wh", model).collect()
         assert_same_rows(b, a, f"rerun of {model}")
+
+
+def test_replace_tables_publishes_complete_runs(spark, scratch):
+    from ledgerops.sources.tables import replace_tables
+    root = f"{scratch}/tables"
+    first, counts = replace_tables(spark, {"a": spark.range(3), "b": spark.range(5)}, root)
+    assert counts == {"a": 3, "b": 5}
+    second, _ = replace_tables(spark, {"a": spark.range(7), "b": spark.range(1)}, root)
+    assert published_run(spark, root) == second != first
+    assert read_published(spark, root, "a").count() == 7
+    # the earlier run is still readable in its own folder
+    assert spark.read.parquet(f"{root}/runs/{first}/a").count() == 3
