@@ -30,8 +30,7 @@ def staged_orders(order_ledger: DataFrame) -> DataFrame:
 
 def stage_order_rows(order_rows: DataFrame, keep_version: bool = False) -> DataFrame:
     """The staging projection applied to order rows as they are (any version)."""
-    o = order_rows
-    return o.select(
+    return order_rows.select(
         "order_id", "customer_id", "product_name",
         F.col("order_date").alias("order_timestamp"),
         F.to_date("order_date").alias("order_date"),
@@ -40,7 +39,7 @@ def stage_order_rows(order_rows: DataFrame, keep_version: bool = False) -> DataF
         "user_country", "order_currency", "order_amount",
         F.col("refund_amount").alias("order_refund_amount"),
         "order_status",
-        *(_version_column(o) if keep_version else []),
+        *(_version_column(order_rows) if keep_version else []),
     )
 
 
@@ -51,8 +50,7 @@ def staged_invoices(invoice_events: DataFrame) -> DataFrame:
 
 def stage_invoice_rows(rows: DataFrame) -> DataFrame:
     """The invoice staging projection applied to event rows as they are."""
-    i = rows
-    return i.select(
+    return rows.select(
         R.invoice_surrogate_key(F.col("order_id"), F.col("invoice_id"), F.col("invoice_status"),
                                 F.col("refund_amount")).alias("invoice_sk"),
         "invoice_id", "order_id", "invoice_date",
@@ -72,15 +70,14 @@ def staged_consultations(consultations: DataFrame) -> DataFrame:
 
 def stage_consultation_rows(rows: DataFrame, keep_version: bool = False) -> DataFrame:
     """The staging projection applied to consultation rows as they are (any version)."""
-    c = rows
-    return c.select(
+    return rows.select(
         "consultation_id", "customer_id", "order_id",
         F.col("consultation_date").alias("consultation_timestamp"),
         F.to_date("consultation_date").alias("consultation_date"),
         F.col("resolution_time").alias("resolution_timestamp"),
         F.to_date("resolution_time").alias("resolution_date"),
         "assignee", "consultation_type", "current_status",
-        *(_version_column(c) if keep_version else []),
+        *(_version_column(rows) if keep_version else []),
     )
 
 

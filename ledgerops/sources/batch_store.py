@@ -34,28 +34,18 @@ object stores) by URI.
 from __future__ import annotations
 
 import datetime as _dt
-import json
-import uuid
 
-from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerops.operators.intervals import latest_per_period
 from ledgerops.operators.versions import distinct_rows, latest_version
+from ledgerops.sources.commit_log import CommitLog
 from ledgerops.sources.tables import new_run_id
 
 BATCH_COLUMN = "batch_date"
 
 
-def _arrow_fs(uri: str) -> tuple[pafs.FileSystem, str]:
-    if uri.startswith("file:") and not uri.startswith("file://"):
-        uri = "file://" + uri[len("file:"):]
-    if "://" not in uri:
-        return pafs.LocalFileSystem(), uri
-    return pafs.FileSystem.from_uri(uri)
-
-
 class BatchStore:
     def __init__(self, spark: SparkSession, root: str, key: str | None,
                  version_col: str = "exported_at", compact_every: int = 256):
@@ -64,26 +54,14 @@ class BatchStore:
         self.key = key
         self.version_col = version_col
         self.compact_every = compact_every
-        self._fs, self._fs_root = _arrow_fs(self.root)
+        self._log = CommitLog(self.root)
 
     # --- commit records ------------------------------------------------------------
     def _write_record(self, folder: str, name: str, record: dict) -> None:
-        directory = f"{self._fs_root}/{folder}"
-        self._fs.create_dir(directory, recursive=True)
-        tmp = f"{directory}/.{name}.{uuid.uuid4().hex}.tmp"
-        with self._fs.open_output_stream(tmp) as out:
-            out.write(json.dumps(record, sort_keys=True).encode())
-        self._fs.move(tmp, f"{directory}/{name}")
+        self._log.write(folder, name, record)
 
     def _read_records(self, folder: str) -> list[dict]:
-        selector = pafs.FileSelector(f"{self._fs_root}/{folder}", allow_not_found=True)
-        records = []
-        for info in self._fs.get_file_info(selector):
-            if info.type == pafs.FileType.File and info.base_name.endswith(".json") \
-                    and not info.base_name.startswith("."):
-                with self._fs.open_input_stream(info.path) as stream:
-                    records.append(json.loads(stream.read().decode()))
-        return records
+        return self._log.read(folder)
 
     def commits(self) -> dict[_dt.date, str]:
         """Committed batch date -> location of its rows."""

@@ -1,16 +1,16 @@
-"""Shared streaming machinery: sources, latest-version state and idempotent sinks."""
+"""Shared streaming machinery: sources, keyed state merged per micro-batch, idempotent sinks."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerops.sources.schemas import SCHEMAS
+from ledgerops.streaming.keyed_state import BUCKET, KeyedState
 
 SIGN = "_sign"
 BATCH_ID = "_batch_id"
@@ -30,52 +30,97 @@ def table_glob(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet*"
 
 
-def latest_version_deltas(rows: DataFrame, key: str, version_col: str,
-                          contribution: Sequence[str], active: str) -> DataFrame:
-    """Per key, turn arriving versions into +/- deltas of the newest version's contribution.
+def run_keyed(stream: DataFrame, store: str, key: str,
+              reduce_batch: Callable[[DataFrame], DataFrame],
+              merge: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame | None]],
+              buckets: int = 64) -> KeyedState:
+    """Run a keyed stateful monitor over all available input, one micro-batch at a time.
 
-    ``contribution`` names the columns a version contributes (group keys and
-    measures); ``active`` is a boolean column saying whether the version
-    contributes at all. The state store keeps, per key, the newest version
-    seen and its contribution. A newer version emits the retraction of the
-    old contribution (sign -1) and the new one (sign +1); an older or equal
-    version changes nothing, whenever it arrives.
+    For each micro-batch, in the JVM: ``reduce_batch`` collapses its rows to
+    one per key; the stored state rows of those keys are read (only the
+    buckets they hash to); ``merge(new, prior)`` returns the changed state
+    rows and the rows to emit (or None). The emitted rows are written under
+    ``<store>/sink/_batch_id=<n>``, then the state is committed; a batch id
+    already committed is skipped on replay, and an uncommitted one is
+    recomputed and overwrites its own output, so each micro-batch counts once.
     """
-    fields = {f.name: f for f in rows.schema.fields}
-    contrib_fields = [T.StructField(c, fields[c].dataType, True) for c in contribution]
-    out_schema = T.StructType([T.StructField(key, fields[key].dataType, True),
-                               T.StructField(SIGN, T.IntegerType(), False)] + contrib_fields)
-    state_schema = T.StructType([T.StructField(version_col, fields[version_col].dataType, True),
-                                 T.StructField("active", T.BooleanType(), True)] + contrib_fields)
-    names = list(contribution)
-
-    def step(key_value: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        newest = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            candidate = pdf.loc[pdf[version_col].idxmax()]
-            if newest is None or candidate[version_col] > newest[version_col]:
-                newest = candidate
-        if newest is None:
-            return
-        old = state.get if state.exists else None
-        if old is not None and not newest[version_col] > old[0]:
+    spark = stream.sparkSession
+    state = KeyedState(spark, f"{store.rstrip('/')}/state", key, buckets)
+    sink = f"{store.rstrip('/')}/sink"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        if batch_id in state.committed():
             return
-        out = []
-        if old is not None and old[1]:
-            out.append([key_value[0], -1] + list(old[2:]))
-        is_active = bool(newest[active]) if pd.notna(newest[active]) else False
-        if is_active:
-            out.append([key_value[0], 1] + [newest[c] for c in names])
-        state.update(tuple([newest[version_col], is_active] + [newest[c] for c in names]))
-        if out:
-            yield pd.DataFrame(out, columns=[key, SIGN] + names)
-
-    projected = rows.where(F.col(key).isNotNull() & F.col(version_col).isNotNull()) \
-        .select(key, version_col, active, *[c for c in names if c != active])
-    return projected.groupBy(key).applyInPandasWithState(
-        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+        new = reduce_batch(batch).withColumn(BUCKET, state.bucket_of(F.col(key))) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            touched = [r[0] for r in new.select(BUCKET).distinct().collect()]
+            prior = state.current(touched) if touched else None
+            if prior is None:
+                prior = spark.createDataFrame([], new.schema)
+            else:
+                prior = prior.join(new.select(key), key, "left_semi")
+            changed, emitted = merge(new, prior)
+            if emitted is not None:
+                (emitted.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
+                        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                        .partitionBy(BATCH_ID).parquet(sink))
+            state.commit(batch_id, changed)
+        finally:
+            new.unpersist()
+
+    query = (stream.writeStream
+             .option("checkpointLocation", f"{store.rstrip('/')}/checkpoint")
+             .foreachBatch(process)
+             .trigger(availableNow=True)
+             .start())
+    query.awaitTermination()
+    return state
+
+
+def committed_output(spark: SparkSession, store: str, state: KeyedState) -> DataFrame | None:
+    """Rows emitted by committed micro-batches of a keyed monitor (None before any)."""
+    committed = sorted(state.committed())
+    try:
+        rows = spark.read.parquet(f"{store.rstrip('/')}/sink")
+    except Exception:
+        return None
+    return rows.where(F.col(BATCH_ID).isin(*committed)) if committed else None
+
+
+def latest_contribution_merge(key: str, version_col: str, active: str, contribution: Sequence[str],
+                              group_keys: Sequence[str], measures: Sequence[str]):
+    """Merge for monitors that count each key's newest version in one group.
+
+    A key whose incoming version is newer than its stored one changes state;
+    the stored version's contribution is retracted (sign -1) and the new one
+    added (+1). Emitted rows are the per-group changes of this micro-batch:
+    signed sums of each measure and of its non-NULL count.
+    """
+    cols = [key, version_col, active] + [c for c in contribution if c != active] + [BUCKET]
+
+    def merge(new: DataFrame, prior: DataFrame) -> tuple[DataFrame, DataFrame]:
+        n = new.select(*cols).alias("n")
+        p = prior.select(*cols).alias("p")
+        joined = n.join(p, F.col(f"n.{key}") == F.col(f"p.{key}"), "left")
+        newer = F.col(f"p.{version_col}").isNull() | (F.col(f"n.{version_col}") > F.col(f"p.{version_col}"))
+        changed = joined.where(newer)
+        state_rows = changed.select(*[F.col(f"n.{c}").alias(c) for c in cols])
+
+        def side(alias: str, sign: int) -> DataFrame:
+            return changed.where(F.coalesce(F.col(f"{alias}.{active}"), F.lit(False))).select(
+                F.lit(sign).alias(SIGN), *[F.col(f"{alias}.{c}").alias(c) for c in contribution if c != active])
+
+        deltas = side("p", -1).unionByName(side("n", 1))
+        sign = F.col(SIGN)
+        aggs = []
+        for m in measures:
+            aggs.append(F.sum(F.when(F.col(m).isNotNull(), sign * F.col(m))).alias(m))
+            aggs.append(F.sum(F.when(F.col(m).isNotNull(), sign)).cast("long").alias(f"_n_{m}"))
+        emitted = deltas.groupBy(*group_keys).agg(*aggs)
+        return state_rows, emitted
+
+    return merge
 
 
 def write_batches(stream: DataFrame, sink_dir: str, checkpoint_dir: str, output_mode: str = "append",

@@ -1,0 +1,107 @@
+"""Per-key state of a streaming monitor, kept as a bucketed Parquet table.
+
+Each micro-batch (in ``foreachBatch``) reduces its rows per key in the JVM,
+reads the stored state of only those keys, merges, writes the changed state
+rows and then an atomic commit record for its batch id. A replayed batch id
+that is already committed is skipped, so every micro-batch is applied exactly
+once; an uncommitted one is simply recomputed.
+
+Layout under the state folder::
+
+    rows/_bucket=<b>/_batch_id=<n>/   state rows changed by micro-batch n
+    snapshot/<run_id>/_bucket=<b>/    compacted state (newest row per key)
+    commits/<n>.json                  committed micro-batches
+    snapshots/<run_id>.json           which snapshot holds which batches
+
+Keys are hashed into a fixed number of buckets; a micro-batch reads only the
+buckets its keys fall into, so small micro-batches touch a small part of a
+large state. Every ``compact_every`` commits the state is compacted into a
+new snapshot (newest row per key).
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerops.sources.commit_log import CommitLog
+from ledgerops.sources.tables import new_run_id
+
+BUCKET = "_bucket"
+BATCH = "_batch_id"
+
+
+class KeyedState:
+    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = 64,
+                 compact_every: int = 32):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = key
+        self.buckets = buckets
+        self.compact_every = compact_every
+        self.log = CommitLog(self.root)
+
+    def bucket_of(self, key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+
+    # --- commits --------------------------------------------------------------------
+    def committed(self) -> set[int]:
+        return {int(r["batch_id"]) for r in self.log.read("commits")}
+
+    def _snapshot(self) -> dict | None:
+        records = self.log.read("snapshots")
+        return max(records, key=lambda r: (r["through"], r["run_id"])) if records else None
+
+    # --- reading ----------------------------------------------------------------------
+    def _rows(self, path: str, buckets: list[int] | None) -> DataFrame | None:
+        try:
+            df = self.spark.read.parquet(path)
+        except Exception:
+            return None
+        return df if buckets is None else df.where(F.col(BUCKET).isin(*buckets))
+
+    def current(self, buckets: list[int] | None = None) -> DataFrame | None:
+        """Newest committed state row per key (optionally only in some buckets)."""
+        committed = self.committed()
+        snap = self._snapshot()
+        covered = set(snap["batches"]) if snap else set()
+        parts = []
+        if snap is not None:
+            rows = self._rows(snap["path"], buckets)
+            if rows is not None:
+                parts.append(rows.withColumn(BATCH, F.lit(snap["through"]).cast("long")))
+        later = sorted(committed - covered)
+        if later:
+            rows = self._rows(f"{self.root}/rows", buckets)
+            if rows is not None:
+                parts.append(rows.where(F.col(BATCH).isin(*later)))
+        if not parts:
+            return None
+        merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        cols = [c for c in merged.columns if c not in (self.key, BATCH)]
+        return merged.groupBy(self.key).agg(
+            *[F.max_by(F.col(c), F.col(BATCH)).alias(c) for c in cols]).select(self.key, *cols)
+
+    # --- writing ---------------------------------------------------------------------
+    def commit(self, batch_id: int, changed: DataFrame) -> None:
+        """Store the changed state rows of a micro-batch, then commit it."""
+        (changed.withColumn(BATCH, F.lit(batch_id).cast("long"))
+                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy(BUCKET, BATCH).parquet(f"{self.root}/rows"))
+        self.log.write("commits", f"{batch_id:012d}.json", {
+            "batch_id": batch_id, "committed_at": _dt.datetime.now(_dt.timezone.utc).isoformat()})
+        if len(self.committed()) % self.compact_every == 0:
+            self.compact()
+
+    def compact(self) -> None:
+        committed = self.committed()
+        current = self.current()
+        if current is None or not committed:
+            return
+        run_id = new_run_id()
+        path = f"{self.root}/snapshot/{run_id}"
+        current.write.partitionBy(BUCKET).parquet(path)
+        self.log.write("snapshots", f"{run_id}.json", {
+            "run_id": run_id, "path": path, "through": max(committed), "batches": sorted(committed)})

@@ -2,8 +2,8 @@
 
 Every monitor is ``run_<name>(spark, source, store, ...)``: it streams the
 extract(s) from ``source`` paths, keeps its state under ``store/checkpoint``,
-commits deltas under ``store/sink`` and returns the current result as a batch
-DataFrame over the committed deltas. Calling it again with the same ``store``
+commits each micro-batch's changed rows under ``store/sink`` and returns the
+current result as a batch DataFrame over the committed rows. Calling it again with the same ``store``
 resumes from the checkpoint and only processes new input.
 """
 
@@ -13,15 +13,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerops.functions import rules as R
 from ledgerops.plans.models import (enriched_consultations, enriched_invoices, enriched_orders,
                                     invoice_groups, stage_consultation_rows, stage_invoice_rows,
                                     stage_order_rows)
 from ledgerops.plans.revenue_reports import GRACE_DAYS, PRIORITY_PRODUCT
-from ledgerops.streaming.engine import (BATCH_ID, SIGN, latest_version_deltas, read_batches,
-                                        read_extract_stream, write_batches)
-from ledgerops.streaming.order_state import order_invoice_state
+from ledgerops.operators.versions import latest_version
+from ledgerops.streaming.engine import (BATCH_ID, committed_output, latest_contribution_merge,
+                                        read_batches, read_extract_stream, run_keyed, write_batches)
+from ledgerops.streaming.order_state import FLAG_SCHEMA, order_invoice_merge, order_invoice_reduce
 
 
 def _paths(store: str) -> tuple[str, str]:
@@ -34,23 +36,43 @@ def _consultation_versions(spark: SparkSession, source: str, max_files: int | No
     return enriched_consultations(stage_consultation_rows(rows, keep_version=True))
 
 
-def _summed(deltas: DataFrame, keys: list[str], counts: list[str], sums: list[str] = ()) -> DataFrame:
-    """Current totals from signed deltas: counts add up signs, sums keep NULL-if-all-NULL."""
-    sign = F.col(SIGN)
-    aggs = [F.sum(sign * F.col(c)).cast("long").alias(c) for c in counts]
-    for c in sums:
-        aggs.append(F.sum(F.when(F.col(c).isNotNull(), sign * F.col(c))).alias(c))
-        aggs.append(F.sum(F.when(F.col(c).isNotNull(), sign)).alias(f"_n_{c}"))
-    out = deltas.groupBy(*keys).agg(*aggs)
+def _totals(emitted: DataFrame | None, keys: list[str], counts: list[str], sums: list[str],
+            template: DataFrame) -> DataFrame:
+    """Current totals per group from the committed per-batch changes.
+
+    A count is the signed number of contributing keys; a sum keeps SQL
+    semantics (NULL when every contributing value is NULL).
+    """
+    if emitted is None:
+        fields = {f.name: f for f in template.schema.fields}
+        schema = T.StructType([fields[k] for k in keys]
+                              + [T.StructField(c, T.LongType(), True) for c in counts]
+                              + [T.StructField(c, R.EUR_AMOUNT, True) for c in sums])
+        return template.sparkSession.createDataFrame([], schema)
+    aggs = [F.coalesce(F.sum(F.col(f"_n_{c}")), F.lit(0)).cast("long").alias(c) for c in counts]
     for c in sums:
-        out = out.withColumn(c, F.when(F.col(f"_n_{c}") > 0, F.col(c).cast(R.EUR_AMOUNT))).drop(f"_n_{c}")
-    return out
+        aggs.append(F.when(F.sum(F.col(f"_n_{c}")) > 0, F.sum(F.col(c)).cast(R.EUR_AMOUNT)).alias(c))
+    return emitted.groupBy(*keys).agg(*aggs)
 
 
-def _run_deltas(spark: SparkSession, deltas: DataFrame, store: str) -> DataFrame:
-    sink, checkpoint = _paths(store)
-    write_batches(deltas, sink, checkpoint)
-    return read_batches(spark, sink, deltas.schema)
+def _run_contributions(spark: SparkSession, rows: DataFrame, store: str, key: str, active: str,
+                       group_keys: list[str], counts: list[str], sums: list[str] = ()) -> DataFrame:
+    contribution = [active] + group_keys + counts + list(sums)
+    merge = latest_contribution_merge(key, "exported_at", active, contribution, group_keys,
+                                      counts + list(sums))
+    state = run_keyed(rows, store, key, lambda b: latest_version(b, key, "exported_at"), merge)
+    return _totals(committed_output(spark, store, state), group_keys, counts, list(sums), rows)
+
+
+def _newest_per_key(committed: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """The row of the latest committed micro-batch for every key (NULL keys are keys too)."""
+    return committed.groupBy(*keys).agg(
+        *[F.max_by(F.col(c), F.col(BATCH_ID)).alias(c) for c in columns if c not in keys]) \
+        .select(*columns)
+
+
+def _versions_for(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    return rows.select(key, "exported_at", *columns)
 
 
 # --- consultation monitors ------------------------------------------------------------
@@ -60,9 +82,8 @@ def run_consultation_status_counts(spark: SparkSession, source: str, store: str,
     """Current consultations per status category."""
     versions = _consultation_versions(spark, source, max_files_per_trigger) \
         .withColumn("_one", F.lit(1)).withColumn("_active", F.lit(True))
-    deltas = latest_version_deltas(versions, "consultation_id", "exported_at",
-                                   ["status_category", "_one"], "_active")
-    totals = _summed(_run_deltas(spark, deltas, store), ["status_category"], ["_one"])
+    rows = _versions_for(versions, "consultation_id", ["_active", "status_category", "_one"])
+    totals = _run_contributions(spark, rows, store, "consultation_id", "_active", ["status_category"], ["_one"])
     return totals.where(F.col("_one") > 0).select("status_category", F.col("_one").alias("consultations"))
 
 
@@ -72,10 +93,10 @@ def run_daily_sla_breaches(spark: SparkSession, source: str, store: str,
     versions = _consultation_versions(spark, source, max_files_per_trigger) \
         .withColumn("_active", F.coalesce(F.col("is_resolved"), F.lit(False))) \
         .withColumn("_resolved", F.lit(1)) \
-        .withColumn("_breached", F.when(F.col("is_sla_breached"), 1).otherwise(0))
-    deltas = latest_version_deltas(versions, "consultation_id", "exported_at",
-                                   ["resolution_date", "_resolved", "_breached"], "_active")
-    totals = _summed(_run_deltas(spark, deltas, store), ["resolution_date"], ["_resolved", "_breached"])
+        .withColumn("_breached", F.when(F.col("is_sla_breached"), 1))
+    rows = _versions_for(versions, "consultation_id", ["_active", "resolution_date", "_resolved", "_breached"])
+    totals = _run_contributions(spark, rows, store, "consultation_id", "_active", ["resolution_date"],
+                                ["_resolved", "_breached"])
     return totals.where(F.col("_resolved") > 0).select(
         "resolution_date", F.col("_resolved").alias("resolved"), F.col("_breached").alias("breached"))
 
@@ -86,11 +107,11 @@ def run_hourly_consultation_intake(spark: SparkSession, source: str, store: str,
     versions = _consultation_versions(spark, source, max_files_per_trigger) \
         .withColumn("hour_start", F.date_trunc("hour", F.col("consultation_timestamp")).cast("timestamp_ntz")) \
         .withColumn("_one", F.lit(1)) \
-        .withColumn("_linked", F.when(F.col("order_id").isNotNull(), 1).otherwise(0)) \
+        .withColumn("_linked", F.when(F.col("order_id").isNotNull(), 1)) \
         .withColumn("_active", F.lit(True))
-    deltas = latest_version_deltas(versions, "consultation_id", "exported_at",
-                                   ["hour_start", "_one", "_linked"], "_active")
-    totals = _summed(_run_deltas(spark, deltas, store), ["hour_start"], ["_one", "_linked"])
+    rows = _versions_for(versions, "consultation_id", ["_active", "hour_start", "_one", "_linked"])
+    totals = _run_contributions(spark, rows, store, "consultation_id", "_active", ["hour_start"],
+                                ["_one", "_linked"])
     return totals.where(F.col("_one") > 0).select(
         "hour_start", F.col("_one").alias("consultations"), F.col("_linked").alias("linked"))
 
@@ -101,13 +122,13 @@ def run_recognized_revenue_by_month(spark: SparkSession, source: str, store: str
                                     rates: Mapping[str, object],
                                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Recognised revenue per month, each order counted in its newest version only."""
-    rows = read_extract_stream(spark, source, "order_ledger", max_files_per_trigger)
-    versions = enriched_orders(stage_order_rows(rows, keep_version=True), rates) \
+    raw = read_extract_stream(spark, source, "order_ledger", max_files_per_trigger)
+    versions = enriched_orders(stage_order_rows(raw, keep_version=True), rates) \
         .withColumn("_active", F.col("is_recognized_revenue")).withColumn("_one", F.lit(1))
     measures = ["order_amount_eur", "order_refund_amount_eur", "order_net_revenue_eur"]
-    deltas = latest_version_deltas(versions, "order_id", "exported_at",
-                                   ["order_revenue_month", "_one"] + measures, "_active")
-    totals = _summed(_run_deltas(spark, deltas, store), ["order_revenue_month"], ["_one"], measures)
+    rows = _versions_for(versions, "order_id", ["_active", "order_revenue_month", "_one"] + measures)
+    totals = _run_contributions(spark, rows, store, "order_id", "_active", ["order_revenue_month"],
+                                ["_one"], measures)
     return totals.where(F.col("_one") > 0).select(
         "order_revenue_month", F.col("_one").alias("paid_orders"),
         F.col("order_amount_eur").alias("amount_eur"), F.col("order_refund_amount_eur").alias("refund_eur"),
@@ -132,14 +153,7 @@ def run_invoice_group_totals(spark: SparkSession, source: str, store: str,
     groups = invoice_groups(events)
     sink, checkpoint = _paths(store)
     write_batches(groups, sink, checkpoint, output_mode="update")
-    committed = read_batches(spark, sink, groups.schema)
-    newest = committed.groupBy(*[F.col(c) for c in GROUP_COLUMNS]).agg(
-        F.max_by(F.struct(*groups.columns), F.col(BATCH_ID)).alias("_g"))
-    return newest.select(*[F.col("_g")[c].alias(c) for c in groups.columns])
-
-
-UNINVOICED_COLUMNS = ["order_id", "customer_id", "product_name", "order_paid_date",
-                      "order_net_revenue_eur", "days_overdue", "is_priority"]
+    return _newest_per_key(read_batches(spark, sink, groups.schema), GROUP_COLUMNS, groups.columns)
 
 
 def run_uninvoiced_paid_orders(spark: SparkSession, order_source: str, invoice_source: str, store: str,
@@ -149,10 +163,10 @@ def run_uninvoiced_paid_orders(spark: SparkSession, order_source: str, invoice_s
 
     Both extracts stream into one keyed state per order: the newest order
     version and the earliest revenue-invoice date seen. Each micro-batch
-    commits the orders whose state changed; the flags are evaluated on the
-    newest committed state of every order, with the as-of date being the last
-    export date seen -- so a flag disappears once a qualifying invoice or a
-    newer order version has arrived.
+    commits the merged state of the orders it touched; the flags are
+    evaluated on the committed state of every order, with the as-of date being
+    the last export date seen -- so a flag disappears once a qualifying
+    invoice or a newer order version has arrived.
     """
     orders = read_extract_stream(spark, order_source, "order_ledger", max_files_per_trigger)
     order_rows = enriched_orders(stage_order_rows(orders, keep_version=True), rates).select(
@@ -167,16 +181,13 @@ def run_uninvoiced_paid_orders(spark: SparkSession, order_source: str, invoice_s
         F.lit(None).cast("timestamp_ntz").alias("exported_at"),
         F.col("invoice_date").alias("first_revenue_invoice"))
     merged = order_rows.unionByName(invoice_rows)
-    states = order_invoice_state(merged)
-    sink, checkpoint = _paths(store)
-    write_batches(states, sink, checkpoint)
-    committed = read_batches(spark, sink, states.schema)
-    newest = committed.groupBy("order_id").agg(
-        F.max_by(F.struct(*states.columns), F.col(BATCH_ID)).alias("_s")) \
-        .select(*[F.col("_s")[c].alias(c) for c in states.columns])
-    last_export = committed.agg(F.to_date(F.max("last_export"))).first()[0]
+    state = run_keyed(merged, store, "order_id", order_invoice_reduce, order_invoice_merge)
+    newest = state.current()
+    if newest is None:
+        return merged.sparkSession.createDataFrame([], FLAG_SCHEMA)
+    last_export = newest.agg(F.to_date(F.max("last_export"))).first()[0]
     if last_export is None:
-        return newest.where(F.lit(False)).select(*UNINVOICED_COLUMNS)
+        return merged.sparkSession.createDataFrame([], FLAG_SCHEMA)
     as_of = F.lit(last_export.isoformat()).cast("date")
     deadline = F.date_add(F.col("order_paid_date"), grace_days)
     flagged = newest.where(F.col("has_order") & F.col("order_paid_date").isNotNull() & (deadline < as_of)) \

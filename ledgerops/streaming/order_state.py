@@ -1,59 +1,63 @@
-"""Per-order streaming state joining the order and invoice extracts."""
+"""Per-order state joining the order and invoice streams, merged in the JVM."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerops.functions.rules import EUR_AMOUNT
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("has_order", T.BooleanType(), True),
+ORDER_FIELDS = ["customer_id", "product_name", "order_paid_date", "order_net_revenue_eur"]
+STATE_COLUMNS = ["order_id", "has_order", *ORDER_FIELDS, "last_export", "first_revenue_invoice"]
+FLAG_SCHEMA = T.StructType([
+    T.StructField("order_id", T.StringType(), True),
     T.StructField("customer_id", T.StringType(), True),
     T.StructField("product_name", T.StringType(), True),
     T.StructField("order_paid_date", T.DateType(), True),
     T.StructField("order_net_revenue_eur", EUR_AMOUNT, True),
-    T.StructField("last_export", T.TimestampNTZType(), True),
-    T.StructField("first_revenue_invoice", T.DateType(), True),
+    T.StructField("days_overdue", T.LongType(), True),
+    T.StructField("is_priority", T.BooleanType(), True),
 ])
-OUTPUT_SCHEMA = T.StructType([T.StructField("order_id", T.StringType(), True)] + STATE_SCHEMA.fields)
-ORDER_FIELDS = ["customer_id", "product_name", "order_paid_date", "order_net_revenue_eur"]
 
 
-def order_invoice_state(merged: DataFrame) -> DataFrame:
-    """Per order id: newest order version and earliest revenue-invoice date, emitted on change.
+def order_invoice_reduce(batch: DataFrame) -> DataFrame:
+    """One row per order id of a micro-batch: its newest order version in the batch
+    and the earliest revenue-invoice date in the batch.
 
-    ``merged`` holds tagged rows of both streams (``_kind`` 'order' or
-    'invoice'); an older order version arriving late never overrides a newer one.
-    The state function is a closure, so Spark ships it to the Python workers
-    by value and they need nothing but pandas and pyspark.
+    ``batch`` holds tagged rows of both streams (``_kind`` 'order' with the
+    order fields and ``exported_at``, or 'invoice' with ``first_revenue_invoice``).
+    """
+    is_order = F.col("_kind") == "order"
+    version = F.when(is_order, F.col("exported_at"))
+    return batch.groupBy("order_id").agg(
+        F.max(is_order).alias("has_order"),
+        *[F.max_by(F.col(f), version).alias(f) for f in ORDER_FIELDS],
+        F.max(version).alias("last_export"),
+        F.min("first_revenue_invoice").alias("first_revenue_invoice"),
+    )
+
+
+def order_invoice_merge(new: DataFrame, prior: DataFrame) -> tuple[DataFrame, None]:
+    """Combine a micro-batch with the stored state of its orders.
+
+    The order fields come from whichever side has the newer export (an older
+    version arriving late never overrides a newer one); the first revenue
+    invoice is the earlier of the two dates. Every touched order's merged row
+    is the new state.
     """
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        current = dict(zip(STATE_SCHEMA.fieldNames(), state.get)) if state.exists else {
-            "has_order": False, "customer_id": None, "product_name": None, "order_paid_date": None,
-            "order_net_revenue_eur": None, "last_export": None, "first_revenue_invoice": None}
-        before = dict(current)
-        for pdf in batches:
-            orders = pdf[pdf["_kind"] == "order"]
-            if not orders.empty:
-                newest = orders.loc[orders["exported_at"].idxmax()]
-                if current["last_export"] is None or newest["exported_at"] > current["last_export"]:
-                    current.update({f: (None if pd.isna(newest[f]) else newest[f]) for f in ORDER_FIELDS})
-                    current["last_export"] = newest["exported_at"]
-                    current["has_order"] = True
-            invoices = pdf[pdf["_kind"] == "invoice"]["first_revenue_invoice"].dropna()
-            if not invoices.empty:
-                first = invoices.min()
-                if current["first_revenue_invoice"] is None or first < current["first_revenue_invoice"]:
-                    current["first_revenue_invoice"] = first
-        if current != before:
-            state.update(tuple(current[f] for f in STATE_SCHEMA.fieldNames()))
-            yield pd.DataFrame([[key[0]] + [current[f] for f in STATE_SCHEMA.fieldNames()]],
-                               columns=OUTPUT_SCHEMA.fieldNames())
-
-    return merged.groupBy("order_id").applyInPandasWithState(
-        step, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    n = new.alias("n")
+    p = prior.select(*STATE_COLUMNS).alias("p")
+    joined = n.join(p, F.col("n.order_id") == F.col("p.order_id"), "left")
+    take_new = F.col("n.has_order") & (F.col("p.last_export").isNull()
+                                       | (F.col("n.last_export") > F.col("p.last_export")))
+    merged = joined.select(
+        F.col("n.order_id").alias("order_id"),
+        (F.coalesce(F.col("p.has_order"), F.lit(False)) | F.coalesce(F.col("n.has_order"), F.lit(False)))
+        .alias("has_order"),
+        *[F.when(take_new, F.col(f"n.{f}")).otherwise(F.col(f"p.{f}")).alias(f) for f in ORDER_FIELDS],
+        F.greatest(F.col("p.last_export"), F.col("n.last_export")).alias("last_export"),
+        F.least(F.col("p.first_revenue_invoice"), F.col("n.first_revenue_invoice")).alias("first_revenue_invoice"),
+        F.col("n._bucket").alias("_bucket"),
+    )
+    return merged, None
