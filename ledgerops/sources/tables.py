@@ -57,11 +57,14 @@ def job_folder(spark: SparkSession, job_name: str) -> str:
     return f"{shared_work_dir(spark)}/ledgerops/{job_name}/{new_run_id()}"
 
 
-def write_counted(df: DataFrame, path: str, mode: str = "errorifexists", **options) -> int:
+def write_counted(df: DataFrame, path: str, mode: str = "errorifexists",
+                  partition_by: list[str] | None = None, **options) -> int:
     """Write ``df`` as Parquet and return its row count, measured during the write."""
     obs = Observation()
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     for key, value in options.items():
         writer = writer.option(key, value)
     writer.parquet(path)

@@ -8,7 +8,7 @@ once; an uncommitted one is simply recomputed.
 
 Layout under the state folder::
 
-    rows/_bucket=<b>/_batch_id=<n>/   state rows changed by micro-batch n
+    rows/_batch_id=<n>/_bucket=<b>/   state rows changed by micro-batch n
     snapshot/<run_id>/_bucket=<b>/    compacted state (newest row per key)
     commits/<n>.json                  committed micro-batches
     snapshots/<run_id>.json           which snapshot holds which batches
@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerops.sources.commit_log import CommitLog
-from ledgerops.sources.tables import new_run_id
+from ledgerops.sources.tables import new_run_id, write_counted
 
 BUCKET = "_bucket"
 BATCH = "_batch_id"
@@ -47,36 +47,38 @@ class KeyedState:
         return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
 
     # --- commits --------------------------------------------------------------------
+    def _commits(self) -> dict[int, int]:
+        """Committed batch id -> number of state rows it wrote."""
+        return {int(r["batch_id"]): int(r["rows"]) for r in self.log.read("commits")}
+
     def committed(self) -> set[int]:
-        return {int(r["batch_id"]) for r in self.log.read("commits")}
+        return set(self._commits())
 
     def _snapshot(self) -> dict | None:
         records = self.log.read("snapshots")
         return max(records, key=lambda r: (r["through"], r["run_id"])) if records else None
 
     # --- reading ----------------------------------------------------------------------
-    def _rows(self, path: str, buckets: list[int] | None) -> DataFrame | None:
-        try:
-            df = self.spark.read.parquet(path)
-        except Exception:
+    def _rows(self, paths: list[str], base: str, buckets: list[int] | None) -> DataFrame | None:
+        if not paths:
             return None
+        df = self.spark.read.option("basePath", base).parquet(*paths)
         return df if buckets is None else df.where(F.col(BUCKET).isin(*buckets))
 
     def current(self, buckets: list[int] | None = None) -> DataFrame | None:
         """Newest committed state row per key (optionally only in some buckets)."""
-        committed = self.committed()
+        commits = self._commits()
         snap = self._snapshot()
         covered = set(snap["batches"]) if snap else set()
         parts = []
-        if snap is not None:
-            rows = self._rows(snap["path"], buckets)
-            if rows is not None:
-                parts.append(rows.withColumn(BATCH, F.lit(snap["through"]).cast("long")))
-        later = sorted(committed - covered)
-        if later:
-            rows = self._rows(f"{self.root}/rows", buckets)
-            if rows is not None:
-                parts.append(rows.where(F.col(BATCH).isin(*later)))
+        if snap is not None and snap["rows"] > 0:
+            rows = self._rows([snap["path"]], snap["path"], buckets)
+            parts.append(rows.withColumn(BATCH, F.lit(snap["through"]).cast("long")))
+        # Only the folders of batches after the snapshot are listed and read.
+        later = [f"{self.root}/rows/{BATCH}={b}" for b in sorted(commits) if b not in covered and commits[b] > 0]
+        rows = self._rows(later, f"{self.root}/rows", buckets)
+        if rows is not None:
+            parts.append(rows)
         if not parts:
             return None
         merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
@@ -87,11 +89,11 @@ class KeyedState:
     # --- writing ---------------------------------------------------------------------
     def commit(self, batch_id: int, changed: DataFrame) -> None:
         """Store the changed state rows of a micro-batch, then commit it."""
-        (changed.withColumn(BATCH, F.lit(batch_id).cast("long"))
-                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy(BUCKET, BATCH).parquet(f"{self.root}/rows"))
+        written = write_counted(changed, f"{self.root}/rows/{BATCH}={batch_id}", mode="overwrite",
+                                partition_by=[BUCKET])
         self.log.write("commits", f"{batch_id:012d}.json", {
-            "batch_id": batch_id, "committed_at": _dt.datetime.now(_dt.timezone.utc).isoformat()})
+            "batch_id": batch_id, "rows": written,
+            "committed_at": _dt.datetime.now(_dt.timezone.utc).isoformat()})
         if len(self.committed()) % self.compact_every == 0:
             self.compact()
 
@@ -102,6 +104,7 @@ class KeyedState:
             return
         run_id = new_run_id()
         path = f"{self.root}/snapshot/{run_id}"
-        current.write.partitionBy(BUCKET).parquet(path)
+        written = write_counted(current, path, partition_by=[BUCKET])
         self.log.write("snapshots", f"{run_id}.json", {
-            "run_id": run_id, "path": path, "through": max(committed), "batches": sorted(committed)})
+            "run_id": run_id, "path": path, "rows": written, "through": max(committed),
+            "batches": sorted(committed)})

@@ -1,0 +1,27 @@
+"""The bucketed streaming state table: newest row per key across commits and compactions."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from ledgerops.streaming.keyed_state import BUCKET, KeyedState
+
+
+def test_state_survives_compaction_and_reads_only_touched_buckets(spark, scratch):
+    state = KeyedState(spark, f"{scratch}/state", "k", buckets=8, compact_every=2)
+
+    def rows(batch, pairs):
+        df = spark.createDataFrame(pairs, "k string, v long")
+        return df.withColumn(BUCKET, state.bucket_of(F.col("k"))).withColumn("seen_in", F.lit(batch))
+
+    state.commit(0, rows(0, [("a", 1), ("b", 1), ("c", 1)]))
+    state.commit(1, rows(1, [("a", 2)]))          # second commit triggers a compaction
+    state.commit(2, rows(2, [("b", 3), ("d", 1)]))
+    state.commit(3, rows(3, []))                  # an empty micro-batch
+    got = {r.k: (r.v, r.seen_in) for r in state.current().collect()}
+    assert got == {"a": (2, 1), "b": (3, 2), "c": (1, 0), "d": (1, 2)}
+    assert state.committed() == {0, 1, 2, 3}
+    bucket_a = spark.range(1).select(state.bucket_of(F.lit("a"))).first()[0]
+    only_a = {r.k for r in state.current([bucket_a]).collect()}
+    assert "a" in only_a and all(spark.range(1).select(state.bucket_of(F.lit(k))).first()[0] == bucket_a
+                                 for k in only_a)
