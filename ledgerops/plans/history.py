@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from ledgerops.functions import rules as R
 from ledgerops.operators.intervals import latest_per_period, running_totals_by_day, with_next_period
 from ledgerops.plans.models import enriched_orders, stage_order_rows
-from ledgerops.sources.extracts import current_orders
 
 BACKLOG_MEASURES = ["known_consultations", "open_consultations", "payment_blocked"]
 
@@ -56,7 +55,8 @@ def revenue_restatement_by_month(order_ledger: DataFrame, rates: Mapping[str, ob
     <= M. Per order, the latest version of each export month is valid for the
     close of every month from its export month up to (not including) the next
     export month holding a version; it counts at the close of its own revenue
-    month when that month falls in this range.
+    month when that month falls in this range. The ledger is read once: the current state is
+    the last of these monthly versions.
     """
     rows = order_ledger.where(F.col("order_id").isNotNull() & F.col("exported_at").isNotNull())
     monthly = with_next_period(
@@ -68,8 +68,9 @@ def revenue_restatement_by_month(order_ledger: DataFrame, rates: Mapping[str, ob
     at_close = enriched.where(F.col("is_recognized_revenue") & valid_at_close).groupBy("order_revenue_month").agg(
         F.count(F.lit(1)).alias("orders_at_close"),
         F.sum("order_net_revenue_eur").alias("net_at_close_eur"))
-    now = enriched_orders(stage_order_rows(current_orders(order_ledger)), rates) \
-        .where(F.col("is_recognized_revenue")).groupBy("order_revenue_month").agg(
+    # The newest monthly version of an order (no later export month) is its current state.
+    now = enriched.where(F.col("_next_period").isNull() & F.col("is_recognized_revenue")) \
+        .groupBy("order_revenue_month").agg(
             F.count(F.lit(1)).alias("orders_now"),
             F.sum("order_net_revenue_eur").alias("net_now_eur"))
     zero = F.lit(0).cast(R.EUR_AMOUNT)

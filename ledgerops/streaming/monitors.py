@@ -1,10 +1,11 @@
 """The live monitors, each a streaming query plus the view of its committed result.
 
 Every monitor is ``run_<name>(spark, source, store, ...)``: it streams the
-extract(s) from ``source`` paths, keeps its state under ``store/checkpoint``,
-commits each micro-batch's changed rows under ``store/sink`` and returns the
-current result as a batch DataFrame over the committed rows. Calling it again with the same ``store``
-resumes from the checkpoint and only processes new input.
+extract(s) from ``source`` paths, keeps its stream progress under
+``store/checkpoint`` and its per-entity state under ``store/state``, commits
+each micro-batch's changes under ``store/sink`` and returns the current
+result as a batch DataFrame over the committed rows. Calling it again with
+the same ``store`` resumes from the checkpoint and only processes new input.
 """
 
 from __future__ import annotations
