@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -39,3 +39,22 @@ def approx_percentiles(values: Column, probs: Sequence[float], accuracy: int = 1
     """
     return F.percentile_approx(values.cast("double"), list(probs), accuracy)
 
+
+
+def conditional_rate(df: DataFrame, numerator: Column, denominator: Column | None = None,
+                     by: Sequence[str] = (), name: str = "rate") -> DataFrame:
+    """Per group: rows where ``numerator`` holds, over all rows or over rows where
+    ``denominator`` holds; NULL when the denominator count is 0."""
+    den = F.count(F.lit(1)) if denominator is None else count_true(denominator)
+    return df.groupBy(*by).agg(count_true(numerator).alias("numerator"), den.alias("denominator")) \
+        .withColumn(name, ratio(F.col("numerator"), F.col("denominator")))
+
+
+def percentiles(df: DataFrame, value: Column, probs: Sequence[float], where: Column | None = None,
+                by: Sequence[str] = (), names: Sequence[str] | None = None) -> DataFrame:
+    """Per group: count of non-NULL values and exact percentiles, optionally over a filter."""
+    values = value if where is None else F.when(where, value)
+    names = list(names or [f"p{int(round(p * 100))}" for p in probs])
+    return df.groupBy(*by).agg(F.count(values).alias("values_counted"),
+                               exact_percentiles(values, probs).alias("_p")) \
+        .select(*by, "values_counted", *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])

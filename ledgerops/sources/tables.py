@@ -107,3 +107,11 @@ def replace_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str)
     counts = {name: write_counted(df, f"{root}/runs/{run_id}/{name}") for name, df in tables.items()}
     publish(spark, root, run_id)
     return run_id, counts
+
+
+def scan_table(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """Read a table by name: from the newest published run under ``location`` when it
+    has one (model tables), else the extract ``<location>/<name>.parquet``."""
+    if published_run(spark, location.rstrip("/")) is not None:
+        return read_published(spark, location.rstrip("/"), name)
+    return spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet")
