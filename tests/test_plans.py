@@ -3,6 +3,9 @@ filters and column pruning reaching the Parquet scan."""
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from ledgerops import jobs
@@ -19,7 +22,11 @@ BATCH_QUERIES = [
 
 
 def physical_plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 @pytest.mark.parametrize("name", BATCH_QUERIES)
