@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerops.sources.schemas import SCHEMAS
-from ledgerops.streaming.keyed_state import BUCKET, KeyedState
+from ledgerops.streaming.keyed_state import BUCKET, FoldedOutput, KeyedState
 
 SIGN = "_sign"
 BATCH_ID = "_batch_id"
@@ -33,24 +33,30 @@ def table_glob(tables_dir: str, name: str) -> str:
 def run_keyed(stream: DataFrame, store: str, key: str,
               reduce_batch: Callable[[DataFrame], DataFrame],
               merge: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame | None]],
-              buckets: int = 64) -> KeyedState:
+              fold: Callable[[DataFrame], DataFrame] | None = None,
+              buckets: int = 64, compact_every: int = 32) -> tuple[KeyedState, FoldedOutput | None]:
     """Run a keyed stateful monitor over all available input, one micro-batch at a time.
 
     For each micro-batch, in the JVM: ``reduce_batch`` collapses its rows to
     one per key; the stored state rows of those keys are read (only the
     buckets they hash to); ``merge(new, prior)`` returns the changed state
     rows and the rows to emit (or None). The emitted rows are written under
-    ``<store>/sink/_batch_id=<n>``, then the state is committed; a batch id
-    already committed is skipped on replay, and an uncommitted one is
-    recomputed and overwrites its own output, so each micro-batch counts once.
+    ``<store>/sink``, then the state is committed; a batch id already
+    committed is skipped on replay, and an uncommitted one is recomputed and
+    overwrites its own output, so each micro-batch counts once. ``fold``
+    turns emitted rows into the current view; before a micro-batch starts, the
+    output of the committed ones is compacted every ``compact_every`` batches.
     """
     spark = stream.sparkSession
-    state = KeyedState(spark, f"{store.rstrip('/')}/state", key, buckets)
-    sink = f"{store.rstrip('/')}/sink"
+    state = KeyedState(spark, f"{store.rstrip('/')}/state", key, buckets, compact_every)
+    output = FoldedOutput(spark, f"{store.rstrip('/')}/sink", fold, compact_every) if fold else None
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in state.committed():
+        committed = state.committed()
+        if batch_id in committed:
             return
+        if output is not None:
+            output.maybe_compact(committed)
         new = reduce_batch(batch).withColumn(BUCKET, state.bucket_of(F.col(key))) \
             .persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -61,10 +67,8 @@ def run_keyed(stream: DataFrame, store: str, key: str,
             else:
                 prior = prior.join(new.select(key), key, "left_semi")
             changed, emitted = merge(new, prior)
-            if emitted is not None:
-                (emitted.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
-                        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                        .partitionBy(BATCH_ID).parquet(sink))
+            if emitted is not None and output is not None:
+                output.write(batch_id, emitted)
             state.commit(batch_id, changed)
         finally:
             new.unpersist()
@@ -75,17 +79,7 @@ def run_keyed(stream: DataFrame, store: str, key: str,
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return state
-
-
-def committed_output(spark: SparkSession, store: str, state: KeyedState) -> DataFrame | None:
-    """Rows emitted by committed micro-batches of a keyed monitor (None before any)."""
-    committed = sorted(state.committed())
-    try:
-        rows = spark.read.parquet(f"{store.rstrip('/')}/sink")
-    except Exception:
-        return None
-    return rows.where(F.col(BATCH_ID).isin(*committed)) if committed else None
+    return state, output
 
 
 def latest_contribution_merge(key: str, version_col: str, active: str, contribution: Sequence[str],

@@ -26,7 +26,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerops.sources.commit_log import CommitLog
+from ledgerops.sources.commit_log import CommitLog, is_directory
 from ledgerops.sources.tables import new_run_id, write_counted
 
 BUCKET = "_bucket"
@@ -108,3 +108,61 @@ class KeyedState:
         self.log.write("snapshots", f"{run_id}.json", {
             "run_id": run_id, "path": path, "rows": written, "through": max(committed),
             "batches": sorted(committed)})
+
+
+class FoldedOutput:
+    """The rows emitted by committed micro-batches, folded into a current view.
+
+    ``fold`` combines rows that carry a ``_batch_id`` into the view (e.g. sum
+    signed changes per group, or keep each key's newest row); it must give the
+    same result when applied to its own output plus later rows, which is what
+    lets ``compact`` replace all committed batches by one snapshot. Compaction
+    only ever folds batches that are committed, so a micro-batch replayed after
+    a failure cannot be counted twice.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, fold, compact_every: int = 32):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.fold = fold
+        self.compact_every = compact_every
+        self.log = CommitLog(self.root)
+
+    def write(self, batch_id: int, rows: DataFrame) -> None:
+        write_counted(rows, f"{self.root}/batches/{BATCH}={batch_id}", mode="overwrite")
+
+    def _snapshot(self) -> dict | None:
+        records = self.log.read("snapshots")
+        return max(records, key=lambda r: (r["through"], r["run_id"])) if records else None
+
+    def view(self, committed: set[int]) -> DataFrame | None:
+        snap = self._snapshot()
+        covered = set(snap["batches"]) if snap else set()
+        paths = [f"{self.root}/batches/{BATCH}={b}" for b in sorted(committed - covered)]
+        parts = []
+        if snap is not None and snap["rows"] > 0:
+            parts.append(self.spark.read.parquet(snap["path"]).withColumn(BATCH, F.lit(snap["through"]).cast("long")))
+        existing = [p for p in paths if is_directory(p)]
+        if existing:
+            parts.append(self.spark.read.option("basePath", f"{self.root}/batches").parquet(*existing)
+                         .withColumn(BATCH, F.col(BATCH).cast("long")))
+        if not parts:
+            return None
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return self.fold(rows)
+
+    def maybe_compact(self, committed: set[int]) -> None:
+        """Fold all committed batches into a new snapshot every ``compact_every`` commits."""
+        snap = self._snapshot()
+        covered = set(snap["batches"]) if snap else set()
+        if len(committed - covered) < self.compact_every:
+            return
+        current = self.view(committed)
+        if current is None:
+            return
+        run_id = new_run_id()
+        path = f"{self.root}/snapshot/{run_id}"
+        written = write_counted(current.drop(BATCH) if BATCH in current.columns else current, path)
+        self.log.write("snapshots", f"{run_id}.json", {
+            "run_id": run_id, "path": path, "rows": written, "through": max(committed),
+            "batches": sorted(committed)})

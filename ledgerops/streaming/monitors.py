@@ -22,8 +22,8 @@ from ledgerops.plans.models import (enriched_consultations, enriched_invoices, e
                                     stage_order_rows)
 from ledgerops.plans.revenue_reports import GRACE_DAYS, PRIORITY_PRODUCT
 from ledgerops.operators.versions import latest_version
-from ledgerops.streaming.engine import (BATCH_ID, committed_output, latest_contribution_merge,
-                                        read_batches, read_extract_stream, run_keyed, write_batches)
+from ledgerops.streaming.engine import (BATCH_ID, latest_contribution_merge, read_batches,
+                                        read_extract_stream, run_keyed, write_batches)
 from ledgerops.streaming.order_state import FLAG_SCHEMA, order_invoice_merge, order_invoice_reduce
 
 
@@ -59,10 +59,15 @@ def _totals(emitted: DataFrame | None, keys: list[str], counts: list[str], sums:
 def _run_contributions(spark: SparkSession, rows: DataFrame, store: str, key: str, active: str,
                        group_keys: list[str], counts: list[str], sums: list[str] = ()) -> DataFrame:
     contribution = [active] + group_keys + counts + list(sums)
-    merge = latest_contribution_merge(key, "exported_at", active, contribution, group_keys,
-                                      counts + list(sums))
-    state = run_keyed(rows, store, key, lambda b: latest_version(b, key, "exported_at"), merge)
-    return _totals(committed_output(spark, store, state), group_keys, counts, list(sums), rows)
+    measures = counts + list(sums)
+    merge = latest_contribution_merge(key, "exported_at", active, contribution, group_keys, measures)
+    value_cols = [c for m in measures for c in (m, f"_n_{m}")]
+
+    def fold(changes: DataFrame) -> DataFrame:
+        return changes.groupBy(*group_keys).agg(*[F.sum(c).alias(c) for c in value_cols])
+
+    state, output = run_keyed(rows, store, key, lambda b: latest_version(b, key, "exported_at"), merge, fold)
+    return _totals(output.view(state.committed()), group_keys, counts, list(sums), rows)
 
 
 def _newest_per_key(committed: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
@@ -182,7 +187,7 @@ def run_uninvoiced_paid_orders(spark: SparkSession, order_source: str, invoice_s
         F.lit(None).cast("timestamp_ntz").alias("exported_at"),
         F.col("invoice_date").alias("first_revenue_invoice"))
     merged = order_rows.unionByName(invoice_rows)
-    state = run_keyed(merged, store, "order_id", order_invoice_reduce, order_invoice_merge)
+    state, _ = run_keyed(merged, store, "order_id", order_invoice_reduce, order_invoice_merge)
     newest = state.current()
     if newest is None:
         return merged.sparkSession.createDataFrame([], FLAG_SCHEMA)

@@ -25,3 +25,24 @@ def test_state_survives_compaction_and_reads_only_touched_buckets(spark, scratch
     only_a = {r.k for r in state.current([bucket_a]).collect()}
     assert "a" in only_a and all(spark.range(1).select(state.bucket_of(F.lit(k))).first()[0] == bucket_a
                                  for k in only_a)
+
+
+def test_folded_output_compacts_committed_batches_only(spark, scratch):
+    from ledgerops.streaming.keyed_state import FoldedOutput
+
+    def fold(rows):
+        return rows.groupBy("g").agg(F.sum("n").alias("n"))
+
+    out = FoldedOutput(spark, f"{scratch}/out", fold, compact_every=2)
+    changes = {0: [("x", 1), ("y", 2)], 1: [("x", 3)], 2: [("y", -2), ("z", 5)], 3: [("x", 10)]}
+    committed = set()
+    for batch_id, rows in changes.items():
+        out.maybe_compact(committed)
+        out.write(batch_id, spark.createDataFrame(rows, "g string, n long"))
+        if batch_id < 3:
+            committed.add(batch_id)      # batch 3 is written but never committed
+    view = {r.g: r.n for r in out.view(committed).collect()}
+    assert view == {"x": 4, "y": 0, "z": 5}
+    assert out._snapshot() is not None
+    committed.add(3)
+    assert {r.g: r.n for r in out.view(committed).collect()} == {"x": 14, "y": 0, "z": 5}
