@@ -7,7 +7,6 @@ from collections.abc import Callable, Sequence
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerops.sources.schemas import SCHEMAS
 from ledgerops.streaming.keyed_state import BUCKET, FoldedOutput, KeyedState
@@ -117,20 +116,18 @@ def latest_contribution_merge(key: str, version_col: str, active: str, contribut
     return merge
 
 
-def write_batches(stream: DataFrame, sink_dir: str, checkpoint_dir: str, output_mode: str = "append",
-                  transform=None) -> None:
-    """Run ``stream`` until all available input is processed, committing each
-    micro-batch to ``<sink_dir>/_batch_id=<n>``.
+def write_batches(stream: DataFrame, output: FoldedOutput, checkpoint_dir: str,
+                  output_mode: str = "append") -> None:
+    """Run ``stream`` until all available input is processed, writing each
+    micro-batch's rows as batch ``n`` of ``output``.
 
-    A replayed micro-batch (after a failure between the write and the
-    checkpoint commit) overwrites its own folder with the same rows, so every
-    batch lands exactly once.
+    Spark's checkpoint tracks progress here: a micro-batch replayed after a
+    failure overwrites its own folder with the same rows, and every batch
+    before the running one is committed, so those may be compacted.
     """
     def commit(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch) if transform else batch
-        out.withColumn(BATCH_ID, F.lit(batch_id).cast("long")) \
-           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-           .partitionBy(BATCH_ID).parquet(sink_dir)
+        output.maybe_compact({b for b in output.written_batches() if b < batch_id})
+        output.write(batch_id, batch)
 
     query = (stream.writeStream.outputMode(output_mode)
              .option("checkpointLocation", checkpoint_dir)
@@ -138,12 +135,3 @@ def write_batches(stream: DataFrame, sink_dir: str, checkpoint_dir: str, output_
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-
-
-def read_batches(spark: SparkSession, sink_dir: str, schema: T.StructType) -> DataFrame:
-    """All committed micro-batches of a sink (with their ``_batch_id``)."""
-    full = T.StructType(schema.fields + [T.StructField(BATCH_ID, T.LongType(), True)])
-    try:
-        return spark.read.schema(full).parquet(sink_dir)
-    except Exception:
-        return spark.createDataFrame([], full)

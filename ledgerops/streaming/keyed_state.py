@@ -26,7 +26,9 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerops.sources.commit_log import CommitLog, is_directory
+from pyarrow import fs as pafs
+
+from ledgerops.sources.commit_log import CommitLog, arrow_fs, is_directory
 from ledgerops.sources.tables import new_run_id, write_counted
 
 BUCKET = "_bucket"
@@ -131,6 +133,14 @@ class FoldedOutput:
     def write(self, batch_id: int, rows: DataFrame) -> None:
         write_counted(rows, f"{self.root}/batches/{BATCH}={batch_id}", mode="overwrite")
 
+    def written_batches(self) -> set[int]:
+        """Batch ids whose output folder exists (for sinks whose progress Spark's
+        own checkpoint tracks: every batch before the running one is committed)."""
+        fs, path = arrow_fs(f"{self.root}/batches")
+        selector = pafs.FileSelector(path, allow_not_found=True)
+        return {int(info.base_name.split("=", 1)[1]) for info in fs.get_file_info(selector)
+                if info.type == pafs.FileType.Directory and info.base_name.startswith(f"{BATCH}=")}
+
     def _snapshot(self) -> dict | None:
         records = self.log.read("snapshots")
         return max(records, key=lambda r: (r["through"], r["run_id"])) if records else None

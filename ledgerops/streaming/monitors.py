@@ -22,8 +22,9 @@ from ledgerops.plans.models import (enriched_consultations, enriched_invoices, e
                                     stage_order_rows)
 from ledgerops.plans.revenue_reports import GRACE_DAYS, PRIORITY_PRODUCT
 from ledgerops.operators.versions import latest_version
-from ledgerops.streaming.engine import (BATCH_ID, latest_contribution_merge, read_batches,
-                                        read_extract_stream, run_keyed, write_batches)
+from ledgerops.streaming.engine import (BATCH_ID, latest_contribution_merge, read_extract_stream,
+                                        run_keyed, write_batches)
+from ledgerops.streaming.keyed_state import FoldedOutput
 from ledgerops.streaming.order_state import FLAG_SCHEMA, order_invoice_merge, order_invoice_reduce
 
 
@@ -158,8 +159,12 @@ def run_invoice_group_totals(spark: SparkSession, source: str, store: str,
     events = enriched_invoices(stage_invoice_rows(rows), rates)
     groups = invoice_groups(events)
     sink, checkpoint = _paths(store)
-    write_batches(groups, sink, checkpoint, output_mode="update")
-    return _newest_per_key(read_batches(spark, sink, groups.schema), GROUP_COLUMNS, groups.columns)
+    output = FoldedOutput(spark, sink, lambda rows: _newest_per_key(rows, GROUP_COLUMNS, groups.columns))
+    write_batches(groups, output, checkpoint, output_mode="update")
+    view = output.view(output.written_batches())
+    if view is None:
+        return spark.createDataFrame([], groups.schema)
+    return view
 
 
 def run_uninvoiced_paid_orders(spark: SparkSession, order_source: str, invoice_source: str, store: str,
