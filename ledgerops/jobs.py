@@ -423,3 +423,7 @@ def refund_lag_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reopened_consultations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.reopened_consultations(layers(spark, tables_dir).extracts.consultations)
+
+
+def assignee_backlog_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.assignee_backlog_by_day(layers(spark, tables_dir).extracts.consultations)

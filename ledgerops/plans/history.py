@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerops.functions import rules as R
@@ -108,3 +108,29 @@ def reopened_consultations(consultations: DataFrame) -> DataFrame:
         F.count_if(reopened).alias("reopened_consultations"),
     ).withColumn("reopen_rate", F.try_divide(F.col("reopened_consultations").cast("double"),
                                              F.col("consultations").cast("double")))
+
+
+def assignee_backlog_by_day(consultations: DataFrame) -> DataFrame:
+    """Open consultations per assignee, as known at each day's end, on the days it changed.
+
+    Rebuilt from the version history like the daily backlog, but keyed by the
+    assignee of each version (so a case moves between queues when a newer
+    version names another agent). One row per (assignee, day) whose open count
+    differs from the day before, with the new count and the change; the
+    count holds until the assignee's next row. NULL and raw spellings of
+    assignees are queues of their own.
+    """
+    rows = consultations.where(F.col("consultation_id").isNotNull() & F.col("exported_at").isNotNull()) \
+        .select("consultation_id", "assignee", "current_status", "exported_at")
+    daily = with_next_period(
+        latest_per_period(rows, "consultation_id", F.to_date("exported_at"), "exported_at"),
+        "consultation_id")
+    open_versions = daily.where(R.is_stuck(F.col("current_status")))
+    starts = open_versions.select("assignee", F.col("_period").alias("day"), F.lit(1).alias("change"))
+    ends = open_versions.where(F.col("_next_period").isNotNull()) \
+        .select("assignee", F.col("_next_period").alias("day"), F.lit(-1).alias("change"))
+    per_day = starts.unionByName(ends).groupBy("assignee", "day") \
+        .agg(F.sum("change").cast("long").alias("change")).where(F.col("change") != 0)
+    w = Window.partitionBy("assignee").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_day.select("assignee", "day", F.sum("change").over(w).cast("long").alias("open_consultations"),
+                          "change")
