@@ -91,7 +91,10 @@ class KeyedState:
     # --- writing ---------------------------------------------------------------------
     def commit(self, batch_id: int, changed: DataFrame) -> None:
         """Store the changed state rows of a micro-batch, then commit it."""
-        written = write_counted(changed, f"{self.root}/rows/{BATCH}={batch_id}", mode="overwrite",
+        # One task per bucket: each commit writes at most one file per bucket,
+        # however many partitions the micro-batch had.
+        written = write_counted(changed.repartition(self.buckets, BUCKET),
+                                f"{self.root}/rows/{BATCH}={batch_id}", mode="overwrite",
                                 partition_by=[BUCKET])
         self.log.write("commits", f"{batch_id:012d}.json", {
             "batch_id": batch_id, "rows": written,
@@ -106,7 +109,7 @@ class KeyedState:
             return
         run_id = new_run_id()
         path = f"{self.root}/snapshot/{run_id}"
-        written = write_counted(current, path, partition_by=[BUCKET])
+        written = write_counted(current.repartition(self.buckets, BUCKET), path, partition_by=[BUCKET])
         self.log.write("snapshots", f"{run_id}.json", {
             "run_id": run_id, "path": path, "rows": written, "through": max(committed),
             "batches": sorted(committed)})
