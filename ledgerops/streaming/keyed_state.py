@@ -10,7 +10,7 @@ Layout under the state folder::
 
     rows/_batch_id=<n>/_bucket=<b>/   state rows changed by micro-batch n
     snapshot/<run_id>/_bucket=<b>/    compacted state (newest row per key)
-    commits/<n>.json                  committed micro-batches
+    commits/<epoch>/<n>.json          committed micro-batches since the snapshot <epoch>
     snapshots/<run_id>.json           which snapshot holds which batches
 
 Keys are hashed into a fixed number of buckets; a micro-batch reads only the
@@ -49,12 +49,19 @@ class KeyedState:
         return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
 
     # --- commits --------------------------------------------------------------------
-    def _commits(self) -> dict[int, int]:
-        """Committed batch id -> number of state rows it wrote."""
-        return {int(r["batch_id"]): int(r["rows"]) for r in self.log.read("commits")}
+    def _epoch(self, snap: dict | None) -> str:
+        """Commit records of the batches after a snapshot live in a folder of their own,
+        so finding the committed batches lists at most ``compact_every`` records."""
+        return f"commits/{snap['run_id'] if snap else 'initial'}"
+
+    def _commits(self, snap: dict | None = None) -> dict[int, int]:
+        """Batch id -> number of state rows it wrote, for batches after the snapshot."""
+        return {int(r["batch_id"]): int(r["rows"]) for r in self.log.read(self._epoch(snap))}
 
     def committed(self) -> set[int]:
-        return set(self._commits())
+        snap = self._snapshot()
+        covered = set(snap["batches"]) if snap else set()
+        return covered | set(self._commits(snap))
 
     def _snapshot(self) -> dict | None:
         records = self.log.read("snapshots")
@@ -69,8 +76,8 @@ class KeyedState:
 
     def current(self, buckets: list[int] | None = None) -> DataFrame | None:
         """Newest committed state row per key (optionally only in some buckets)."""
-        commits = self._commits()
         snap = self._snapshot()
+        commits = self._commits(snap)
         covered = set(snap["batches"]) if snap else set()
         parts = []
         if snap is not None and snap["rows"] > 0:
@@ -96,10 +103,11 @@ class KeyedState:
         written = write_counted(changed.repartition(self.buckets, BUCKET),
                                 f"{self.root}/rows/{BATCH}={batch_id}", mode="overwrite",
                                 partition_by=[BUCKET])
-        self.log.write("commits", f"{batch_id:012d}.json", {
+        snap = self._snapshot()
+        self.log.write(self._epoch(snap), f"{batch_id:012d}.json", {
             "batch_id": batch_id, "rows": written,
             "committed_at": _dt.datetime.now(_dt.timezone.utc).isoformat()})
-        if len(self.committed()) % self.compact_every == 0:
+        if len(self._commits(snap)) >= self.compact_every:
             self.compact()
 
     def compact(self) -> None:
