@@ -51,3 +51,16 @@ def test_invoice_append_exactly_once(spark, scratch):
     got = store.current()
     assert got.count() == invoice_event_rows(rows).count()
     assert_same_rows(got.collect(), invoice_event_rows(rows).collect(), "invoice events")
+
+
+def test_late_day_after_compaction(spark, scratch):
+    """A day that arrives after later days were committed and compacted still counts."""
+    from pyspark.sql import functions as F
+    rows = _read(spark, "order_ledger")
+    days = sorted(r[0] for r in rows.select(F.to_date("exported_at")).distinct().collect())
+    late = days[len(days) // 2]
+    store = BatchStore(spark, f"{scratch}/late", "order_id", compact_every=40)
+    store.apply(rows.where(F.to_date("exported_at") != F.lit(late.isoformat()).cast("date")))
+    assert late not in store.committed_dates()
+    assert store.apply(rows) == 1
+    assert_same_rows(store.current().collect(), current_orders(rows).collect(), "late day")
