@@ -14,6 +14,9 @@ Layout:
 * ``plans``      the models, marts, KPIs, reports and controls
 * ``streaming``  Structured Streaming versions of the live monitors
 * ``jobs``       one entry point per query, taking (spark, tables_dir)
+
+``python -m ledgerops <job> <tables_dir> <output_dir>`` runs one job and
+writes its result as Parquet.
 """
 
 __all__ = ["__version__"]
