@@ -12,7 +12,7 @@ import numpy as np
 _CUT = re.compile(r"(?<=\S)(?=[ \n]\S)")
 _LONG_GAP = re.compile(r"\s\s\s")
 #: Encoded words that a process keeps at most; then it starts afresh.
-_KEPT_WORDS = 500_000
+_KEPT_WORDS = 1_500_000
 
 
 class _Words(dict):

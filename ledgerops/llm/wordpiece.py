@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 CONTINUATION = "##"
 #: Runs of word characters, and every other visible character by itself.
 _PARTS = re.compile(r"\w+|[^\w\s]")
-_KEPT_WORDS = 500_000
+_KEPT_WORDS = 1_500_000
 _ROOT, _INNER = 0, 1
 
 
