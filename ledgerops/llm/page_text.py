@@ -41,6 +41,8 @@ MAIN_TAGS = frozenset(("article", "main"))
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|title|noscript|template|textarea|svg|iframe|head(?=[\s>]))\b.*?(?:</\1\s*>|\Z)"""
     r"""|<(/?)([a-z][a-z0-9]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.IGNORECASE | re.DOTALL)
+#: A tag that the end of the page cuts off.
+_CUT_TAG = re.compile(r"<[a-z/!?][^<]*\Z", re.IGNORECASE)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 #: An element of the first kind ends when one of the second begins.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}}
@@ -103,7 +105,7 @@ def parse_page(html: str) -> tuple[str, list[int], list[bool], list[str]]:
                 lines.append(f"{parent} {label}")
                 children.append({})
             open_.append((tag, children[parent][label]))
-    parts.append(html[at:] if "<" not in html[at:] else html[at : html.index("<", at)])
+    parts.append(_CUT_TAG.sub("", html[at:]))
     plain = plain or not in_link and bool(parts[-1].strip())
     finish()
     return "\n".join(lines), nodes, linked, texts
