@@ -28,9 +28,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir", help="folder holding <name>.parquet extracts")
     parser.add_argument("output_dir", help="new folder for the result (Parquet)")
     parser.add_argument("--master", default=None, help="Spark master; leave unset under spark-submit")
+    parser.add_argument("--target", default=None,
+                        help="where a job that stores tables keeps them, to be replaced or continued by the next run")
     args = parser.parse_args(argv)
     spark = build_session(f"ledgerops-{args.job}", master=args.master)
-    result = getattr(jobs, args.job)(spark, args.tables_dir)
+    job = getattr(jobs, args.job)
+    if args.target and "target" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} stores no tables, so it takes no --target")
+    result = job(spark, args.tables_dir, **({"target": args.target} if args.target else {}))
     result.write.mode("errorifexists").parquet(args.output_dir)
     return 0
 

@@ -172,9 +172,24 @@ def seconds_to_hours(seconds: Column) -> Column:
     return F.round(seconds.cast("decimal(20,0)") / F.lit(3600), 2).cast("double")
 
 
+def elapsed_seconds(start: Column, end: Column) -> Column:
+    """Seconds between two zone-less timestamps, exact to the microsecond.
+
+    The difference of the two is taken as it stands: functions that read them
+    as instants would add or drop an hour where the session's time zone
+    changes its clocks.
+    """
+    return (end - start).cast("interval second").cast("decimal(20,6)")
+
+
 def elapsed_hours(start: Column, end: Column) -> Column:
     """Whole seconds from start to end, in hours rounded to 2 places; may be negative."""
-    return seconds_to_hours(F.timestamp_diff("SECOND", start, end))
+    return seconds_to_hours(elapsed_seconds(start, end).cast("long"))
+
+
+def start_of_hour(timestamp: Column) -> Column:
+    """The full hour at or before a zone-less timestamp, in any session time zone."""
+    return F.to_date(timestamp).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(timestamp))
 
 
 def hours_band(hours: Column, limits: Sequence[float] = SLA_LIMITS_HOURS,

@@ -3,8 +3,10 @@
 ``tables_dir`` is a folder holding the extracts as ``<name>.parquet``
 (order_ledger, invoice_events, consultations, fx_rates). Each job reads
 them with explicit schemas, builds its plan from the shared model layers and
-returns the lazy result; nothing is collected. Jobs that store tables write
-under the session's shared work folder (see :mod:`ledgerops.sources.tables`).
+returns the lazy result; only single figures such as the last export date and
+the currency table are read beforehand. Jobs that store tables take the
+location as ``target``; without one they write under the session's shared work
+folder (see :mod:`ledgerops.sources.tables`).
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from ledgerops.sources.batch_store import BatchStore
 from ledgerops.sources.extracts import (current_orders, invoice_event_rows, read_extract, read_extracts,
                                         table_path)
 from ledgerops.sources.schemas import VERSION_KEYS
-from ledgerops.sources.tables import job_folder
+from ledgerops.sources.tables import job_folder, read_published, replace_tables
 from ledgerops.streaming import monitors
 from ledgerops.streaming.engine import table_glob
 
@@ -67,16 +69,24 @@ def enriched_consultations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layers(spark, tables_dir).enriched_consultations
 
 
-def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return layers(spark, tables_dir).revenue_reconciliation
+def _replaced(spark: SparkSession, table: DataFrame, name: str, target: str | None) -> DataFrame:
+    root = target or job_folder(spark, name)
+    replace_tables(spark, {name: table}, root)
+    return read_published(spark, root, name)
+
+
+def revenue_reconciliation(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Writes the reconciliation table, replacing the previous one, and returns it."""
+    return _replaced(spark, layers(spark, tables_dir).revenue_reconciliation, "revenue_reconciliation", target)
 
 
 def order_grain_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layers(spark, tables_dir).order_grain_reconciliation
 
 
-def ops_consultation_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return layers(spark, tables_dir).ops_consultation_mart
+def ops_consultation_mart(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Writes the operations mart, replacing the previous one, and returns it."""
+    return _replaced(spark, layers(spark, tables_dir).ops_consultation_mart, "ops_consultation_mart", target)
 
 
 # --- order KPIs ---------------------------------------------------------------
@@ -322,87 +332,84 @@ def approx_distinct_customers_by_month(spark: SparkSession, tables_dir: str) ->
 
 
 # --- loads, incremental stores and the daily refresh -----------------------------------
-# These jobs write tables. With no location given they use a fresh folder under
-# the session's shared work folder (spark.checkpoint.dir).
+# These jobs write tables. With a ``target`` they replace or continue what an earlier
+# call left there; without one they use a fresh folder under the session's shared
+# work folder (spark.checkpoint.dir).
 
-def _load(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
-    return load_extract(spark, table_path(tables_dir, entity), entity, job_folder(spark, f"load_{entity}"))
+def _load(spark: SparkSession, tables_dir: str, entity: str, target: str | None) -> DataFrame:
+    return load_extract(spark, table_path(tables_dir, entity), entity, target or job_folder(spark, f"load_{entity}"))
 
 
-def load_order_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _load(spark, tables_dir, "order_ledger")
+def load_order_extract(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    return _load(spark, tables_dir, "order_ledger", target)
 
 
-def load_invoice_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _load(spark, tables_dir, "invoice_events")
+def load_invoice_extract(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    return _load(spark, tables_dir, "invoice_events", target)
 
 
-def load_consultation_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _load(spark, tables_dir, "consultations")
+def load_consultation_extract(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    return _load(spark, tables_dir, "consultations", target)
 
 
-def _apply_batches(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
-    store = BatchStore(spark, job_folder(spark, f"store_{entity}"), VERSION_KEYS.get(entity))
+def _apply_batches(spark: SparkSession, tables_dir: str, entity: str, target: str | None) -> DataFrame:
+    store = BatchStore(spark, target or job_folder(spark, f"store_{entity}"), VERSION_KEYS.get(entity))
     store.apply(read_extract(spark, table_path(tables_dir, entity), entity))
     return store.current()
 
 
-def merge_order_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _apply_batches(spark, tables_dir, "order_ledger")
+def merge_order_versions(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    return _apply_batches(spark, tables_dir, "order_ledger", target)
 
 
-def merge_consultation_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _apply_batches(spark, tables_dir, "consultations")
+def merge_consultation_versions(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    return _apply_batches(spark, tables_dir, "consultations", target)
 
 
-def append_invoice_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _apply_batches(spark, tables_dir, "invoice_events")
+def append_invoice_events(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    return _apply_batches(spark, tables_dir, "invoice_events", target)
 
 
-def daily_model_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return refresh_models(spark, read_extracts(spark, tables_dir), job_folder(spark, "model_refresh"))
+def daily_model_refresh(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    return refresh_models(spark, read_extracts(spark, tables_dir), target or job_folder(spark, "model_refresh"))
 
 
 # --- live monitors (Structured Streaming) ------------------------------------------------
-# Each run streams the extract(s) into a fresh store under the shared work folder
-# and returns the monitor's result once all available input is processed.
-
-def _stream_store(spark: SparkSession, name: str) -> str:
-    return job_folder(spark, name)
-
+# Each run takes in what is new in the extract(s) and returns the monitor's result;
+# with the same ``target`` the next run resumes from there.
 
-def stream_consultation_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_consultation_status_counts(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     return monitors.run_consultation_status_counts(
-        spark, table_glob(tables_dir, "consultations"), _stream_store(spark, "stream_status_counts"))
+        spark, table_glob(tables_dir, "consultations"), target or job_folder(spark, "stream_status_counts"))
 
 
-def stream_daily_sla_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_daily_sla_breaches(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     return monitors.run_daily_sla_breaches(
-        spark, table_glob(tables_dir, "consultations"), _stream_store(spark, "stream_sla_breaches"))
+        spark, table_glob(tables_dir, "consultations"), target or job_folder(spark, "stream_sla_breaches"))
 
 
-def stream_hourly_consultation_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_hourly_consultation_intake(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     return monitors.run_hourly_consultation_intake(
-        spark, table_glob(tables_dir, "consultations"), _stream_store(spark, "stream_intake"))
+        spark, table_glob(tables_dir, "consultations"), target or job_folder(spark, "stream_intake"))
 
 
-def stream_recognized_revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_recognized_revenue_by_month(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     rates = layers(spark, tables_dir).rates
     return monitors.run_recognized_revenue_by_month(
-        spark, table_glob(tables_dir, "order_ledger"), _stream_store(spark, "stream_revenue"), rates)
+        spark, table_glob(tables_dir, "order_ledger"), target or job_folder(spark, "stream_revenue"), rates)
 
 
-def stream_invoice_group_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_invoice_group_totals(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     rates = layers(spark, tables_dir).rates
     return monitors.run_invoice_group_totals(
-        spark, table_glob(tables_dir, "invoice_events"), _stream_store(spark, "stream_invoice_groups"), rates)
+        spark, table_glob(tables_dir, "invoice_events"), target or job_folder(spark, "stream_invoice_groups"), rates)
 
 
-def stream_uninvoiced_paid_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_uninvoiced_paid_orders(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     rates = layers(spark, tables_dir).rates
     return monitors.run_uninvoiced_paid_orders(
         spark, table_glob(tables_dir, "order_ledger"), table_glob(tables_dir, "invoice_events"),
-        _stream_store(spark, "stream_uninvoiced"), rates)
+        target or job_folder(spark, "stream_uninvoiced"), rates)
 
 
 def churn_risk_from_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:

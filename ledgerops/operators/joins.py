@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def full_outer_on_key(one_side: DataFrame, many_side: DataFrame, key: str) -> DataFrame:
@@ -21,13 +22,19 @@ def full_outer_on_key(one_side: DataFrame, many_side: DataFrame, key: str) -> Da
     return one_side.join(many_side, on=key, how="full")
 
 
+#: Join keys over which the facts of one key are spread.
+SPREAD = 8
+
+
 def attach_by_key(facts: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
     """Left-join a table with one row per key onto fact rows, keeping every fact row.
 
-    ``per_key`` is an aggregate (one row per key). When it is small, adaptive
-    execution broadcasts it after measuring it, and the facts are not shuffled
-    at all; otherwise the sort-merge join's skew handling splits the partition
-    of a hot key -- including the one holding every NULL key, which never
-    matches -- into several tasks.
+    The facts of one key, and those without a key, are dealt over ``SPREAD``
+    join keys by their content, and each row of ``per_key`` is repeated for
+    all of them: adaptive execution does not split a hot key when the other
+    side is an aggregate. When ``per_key`` is small, it is broadcast after
+    being measured and the facts are not shuffled at all.
     """
-    return facts.join(per_key, on=key, how="left")
+    spread = F.pmod(F.xxhash64(*facts.columns), F.lit(SPREAD)).cast("int")
+    repeated = per_key.withColumn("_spread", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return facts.withColumn("_spread", spread).join(repeated, on=[key, "_spread"], how="left").drop("_spread")

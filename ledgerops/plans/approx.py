@@ -1,12 +1,11 @@
-"""Approximate statistics in bounded memory, for very large inputs.
+"""Approximate statistics in bounded memory, for inputs of any size.
 
 Percentiles come from Spark's quantile sketch (``percentile_approx``), whose
-buffer has a fixed size per group and merges map-side. A sketch returns a
-data value, not an interpolation, which for a handful of values can sit a
-whole gap away from the interpolated percentile; groups small enough to hold
-(at most ``EXACT_LIMIT`` values) therefore get the exact percentile, which
-for them is bounded by that same limit. For larger groups the sketch's rank
-error (1/accuracy of n) is far inside a 1 % budget.
+buffer has a fixed size per group and merges map-side. The sketch returns data
+values; as elsewhere, a percentile is interpolated between the two values
+around rank p * (n - 1). Both are looked up in a fixed grid of 1,000 ranks,
+which holds every value of a group of up to 1,000 and is a tenth of a percent
+fine beyond.
 """
 
 from __future__ import annotations
@@ -14,55 +13,38 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerops.operators.metrics import approx_percentiles, exact_percentiles
-
-EXACT_LIMIT = 10_000
+RANKS = 1000
 SKETCH_ACCURACY = 10_000
 
 
-def _bounded_percentiles(values: Column, n: Column, probs: list[float]) -> list[Column]:
-    exact = exact_percentiles(F.when(n <= EXACT_LIMIT, values), probs)
-    sketch = approx_percentiles(F.when(n > EXACT_LIMIT, values), probs, SKETCH_ACCURACY)
-    return [exact.alias("_exact"), sketch.alias("_sketch")]
+def rank_grid(values: Column) -> Column:
+    """Aggregate: the values at ranks 0/1000, 1/1000, ... of a group."""
+    # Just below each rank, so that rounding never asks for the next value.
+    return F.percentile_approx(values, [max(0.0, i / RANKS - 1e-9) for i in range(RANKS + 1)], SKETCH_ACCURACY)
 
 
-def _pick(i: int) -> Column:
-    return F.coalesce(F.col("_exact")[i], F.col("_sketch")[i])
+def interpolated(grid: Column, n: Column, p: float) -> Column:
+    """The p-th percentile of ``n`` values from their rank grid."""
+    at = (n - 1) * F.lit(p)
+    low = F.floor(at)
+    value = lambda k: F.get(grid, F.floor((k + 1) * RANKS / n).cast("int")).cast("double")
+    return value(low) + (at - low) * (value(F.least(low + 1, n - 1)) - value(low))
 
 
 def approx_percentiles_by(df: DataFrame, value: str, by: list[str], probs: list[float],
                           count_name: str, names: list[str]) -> DataFrame:
-    """Per group: exact count of non-NULL values and approximate percentiles.
-
-    A first aggregation counts the values of each group (one row per group);
-    it is joined back so each row knows its group's size, which routes it to
-    the exact or the sketch aggregate.
-    """
-    counts = df.where(F.col(value).isNotNull()).groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-    keyed = df.alias("l").join(counts.alias("r"),
-                               [F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}")) for c in by], "left") \
-        .select(*[F.col(f"l.{c}").alias(c) for c in df.columns], F.coalesce(F.col("r._n"), F.lit(0)).alias("_n"))
-    agg = keyed.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"), F.count(value).alias(count_name),
-                                 *_bounded_percentiles(F.col(value), F.col("_n"), probs))
-    return agg.select(*by, "_rows", count_name, *[_pick(i).alias(nm) for i, nm in enumerate(names)])
+    """Per group: rows, exact count of non-NULL values and approximate percentiles, in one pass."""
+    found = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"), F.count(value).alias(count_name),
+                                rank_grid(F.col(value)).alias("_grid"))
+    return found.select(*by, "_rows", count_name, *[
+        F.when(F.col(count_name) > 0, interpolated(F.col("_grid"), F.col(count_name), p)).alias(name)
+        for p, name in zip(probs, names)])
 
 
 def approx_percentiles_total(df: DataFrame, value: str, probs: list[float], count_name: str,
                              names: list[str]) -> DataFrame:
-    """One row: exact count of non-NULL values and approximate percentiles.
-
-    One pass computes the count and the sketch together; only when the count
-    shows at most ``EXACT_LIMIT`` values is the (then small) exact aggregate
-    used instead, so large inputs are read once.
-    """
-    sketch = df.agg(F.count(value).alias(count_name),
-                    approx_percentiles(F.col(value), probs, SKETCH_ACCURACY).alias("_p")) \
-        .select(count_name, *[F.col("_p")[i].alias(nm) for i, nm in enumerate(names)])
-    row = sketch.first()
-    if row[count_name] > EXACT_LIMIT:
-        return df.sparkSession.createDataFrame([tuple(row)], sketch.schema)
-    return df.agg(F.count(value).alias(count_name), exact_percentiles(F.col(value), probs).alias("_p")) \
-        .select(count_name, *[F.col("_p")[i].alias(nm) for i, nm in enumerate(names)])
+    """One row: exact count of non-NULL values and approximate percentiles."""
+    return approx_percentiles_by(df, value, [], probs, count_name, names).drop("_rows")
 
 
 def approx_resolution_time_percentiles(enriched_consultations: DataFrame) -> DataFrame:

@@ -141,11 +141,11 @@ def stuck_backlog_ageing(ec: DataFrame, as_of: _dt.datetime,
     """Stuck consultations opened by ``as_of``, per status category and age band.
 
     The age is the exact time from opening to ``as_of``; the bands reuse the
-    SLA limits, compared in whole seconds.
+    SLA limits.
     """
     as_of_col = timestamp_literal(as_of)
     opened = F.col("consultation_timestamp")
-    age_seconds = F.timestamp_diff("SECOND", opened, as_of_col)
+    age_seconds = R.elapsed_seconds(opened, as_of_col)
     band = R.hours_band(age_seconds, [h * 3600 for h in limits])
     return ec.where(F.col("is_stuck") & (opened <= as_of_col)) \
         .groupBy("status_category", band.alias("age_band")).agg(

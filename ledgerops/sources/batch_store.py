@@ -2,33 +2,20 @@
 
 Layout under the store folder::
 
-    inbox/<run_id>/                         the extract as daily batches, clustered by date
-    commits/YYYY-MM-DD.json                 one commit record per applied batch
-    snapshots/<run_id>/                     compacted table as of a commit
-    snapshot_commits/<run_id>.json          which snapshot is newest, through which date
-
-A run first *stages* the extract: one Spark job tags each row with the
-calendar date of ``exported_at``, reduces each day (newest version per key, or
-distinct rows for events) and writes the result range-partitioned and sorted
-by date, so a day's rows sit in few row groups that Parquet statistics can
-select. Batches are then applied in date order; applying the batch of day D
-is an atomic commit record naming D and the staged data holding it (written
-to a temporary name and renamed into place), so
-a stop between batches loses nothing and the next run skips every committed
-date. Re-applying a committed day changes nothing: a day has exactly one
-record, and its rows are the same.
-
-The stored table is merge-on-read, as in log-structured table formats: the
-current row of a key is the newest version over the latest snapshot plus the
-batches committed after it (newest ``exported_at`` wins; an older or equal
-one never replaces it). Every ``compact_every`` batches, and at the end of a
-run, Spark compacts snapshot + recent batches into a new snapshot, so reads
-cost the table size plus a bounded number of batches, and applying a batch
-costs only its own size.
-
-All data goes through Spark readers and writers; the small commit records
-use Arrow's filesystem layer, which reaches the same storage (local, HDFS,
-object stores) by URI.
+    inbox/<run_id>/                  what a run found new, as daily batches, clustered by date
+    commits/<run_id>.json            which of a run's batches are applied
+    snapshots/<run_id>/              compacted table as of a commit
+    snapshot_commits/<run_id>.json   which snapshot is newest, and which batches it holds
+
+A run stages only rows that the stored table does not hold yet: versions newer
+than the stored one of their key, or events never seen. So rows that arrive
+late for a day already applied still count, and delivering an extract again
+changes nothing. Batches are applied in date order by an atomic record, once all
+of them are staged; after a stop at any point the next run finds the rest.
+
+The stored table is the newest snapshot merged with what runs applied since. A
+new snapshot is written when enough runs have gathered, which bounds what
+a read has to merge.
 """
 
 from __future__ import annotations
@@ -47,134 +34,102 @@ BATCH_COLUMN = "batch_date"
 
 
 class BatchStore:
-    def __init__(self, spark: SparkSession, root: str, key: str | None,
-                 version_col: str = "exported_at", compact_every: int = 256):
+    def __init__(self, spark: SparkSession, root: str, key: str | None, version_col: str = "exported_at",
+                 compact_runs: int = 8):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
         self.version_col = version_col
-        self.compact_every = compact_every
-        self._log = CommitLog(self.root)
+        self.compact_runs = compact_runs
+        self._log = CommitLog(spark, self.root)
 
-    # --- commit records ------------------------------------------------------------
-    def _write_record(self, folder: str, name: str, record: dict) -> None:
-        self._log.write(folder, name, record)
-
-    def _read_records(self, folder: str) -> list[dict]:
-        return self._log.read(folder)
-
-    def commits(self) -> dict[_dt.date, str]:
-        """Committed batch date -> location of its rows."""
-        return {_dt.date.fromisoformat(r["batch_date"]): r["path"] for r in self._read_records("commits")}
+    def commits(self) -> list[dict]:
+        """One record per run that applied batches: ``path`` of its rows and their ``dates``."""
+        return self._log.read("commits")
 
     def committed_dates(self) -> set[_dt.date]:
-        return set(self.commits())
+        return {_dt.date.fromisoformat(day) for record in self.commits() for day in record["dates"]}
 
     def latest_snapshot(self) -> dict | None:
-        records = self._read_records("snapshot_commits")
-        return max(records, key=lambda r: (r["committed_at"], r["run_id"])) if records else None
+        return max(self._log.read("snapshot_commits"), key=lambda r: r["run_id"], default=None)
+
+    def _pending(self) -> tuple[dict | None, list[dict]]:
+        """The newest snapshot and the runs it does not hold."""
+        snapshot = self.latest_snapshot()
+        held = set(snapshot["paths"]) if snapshot else set()
+        return snapshot, [r for r in self.commits() if r["path"] not in held]
+
+    def _unseen(self, rows: DataFrame) -> DataFrame:
+        """Rows that would change the stored table."""
+        if not self.commits():
+            return rows
+        stored = self.current()
+        if self.key is None:
+            return distinct_rows(rows).subtract(stored.select(*rows.columns))
+        known = stored.select(F.col(self.key).alias("_key"), F.col(self.version_col).alias("_version"))
+        older = (F.col(self.key) == F.col("_key")) & (F.col(self.version_col) <= F.col("_version"))
+        return rows.join(known, older, "left_anti")
 
-    # --- staging and applying -----------------------------------------------------------
     def stage(self, rows: DataFrame) -> tuple[str, list[_dt.date]]:
-        """Split an extract into daily batches, each reduced within itself (one Spark job).
+        """Write what is new in an extract as daily batches, each reduced within itself.
 
         Rows are grouped by (batch date, key) -- or by every column for unkeyed
         events -- so repeats collapse map-side before anything is written.
         """
-        dated = rows.where(F.col(self.version_col).isNotNull()) \
-            .withColumn(BATCH_COLUMN, F.to_date(F.col(self.version_col)))
+        day = F.to_date(F.col(self.version_col))
+        new = self._unseen(rows.where(F.col(self.version_col).isNotNull()))
         if self.key is None:
-            reduced = distinct_rows(dated)
+            reduced = distinct_rows(new).withColumn(BATCH_COLUMN, day)
         else:
-            reduced = latest_per_period(dated.drop(BATCH_COLUMN), self.key,
-                                        F.to_date(F.col(self.version_col)), self.version_col) \
-                .withColumnRenamed("_period", BATCH_COLUMN)
+            reduced = latest_per_period(new, self.key, day, self.version_col).withColumnRenamed("_period", BATCH_COLUMN)
         inbox = f"{self.root}/inbox/{new_run_id()}"
-        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        # Range-partitioned on (date, key): days stay clustered for row-group
-        # pruning, and a day holding a large share of all rows is split by key
-        # ranges across several tasks instead of landing in one.
+        # Days stay clustered for row-group pruning, and a day holding a large
+        # share of all rows is split by key ranges across several tasks.
         order = [BATCH_COLUMN] + ([self.key] if self.key else [])
-        reduced.repartitionByRange(partitions, *order).sortWithinPartitions(*order).write.parquet(inbox)
-        days = self.spark.read.parquet(inbox).select(BATCH_COLUMN).distinct().collect()
+        reduced.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(inbox)
+        days = self.spark.read.schema(reduced.schema).parquet(inbox).select(BATCH_COLUMN).distinct().collect()
         return inbox, sorted(r[0] for r in days)
 
-    def apply_batch(self, inbox: str, day: _dt.date) -> None:
-        """Commit the batch of one day."""
-        self._write_record("commits", f"{day.isoformat()}.json", {
-            "batch_date": day.isoformat(),
-            "path": inbox,
-            "committed_at": _dt.datetime.now(_dt.timezone.utc).isoformat(),
-        })
+    def apply_batches(self, inbox: str, days: list[_dt.date]) -> None:
+        """Commit the staged batches of these days."""
+        self._log.write("commits", f"{inbox.rsplit('/', 1)[-1]}.json", {"path": inbox, "dates": [d.isoformat() for d in days]})
 
     def apply(self, rows: DataFrame, stop_after: int | None = None) -> int:
-        """Apply every batch of ``rows`` not yet committed, in date order.
+        """Apply what ``rows`` holds beyond the stored table, day by day.
 
         ``stop_after`` ends the run after that many batches (an orderly stop);
-        the next call resumes with the first uncommitted date. Returns the
-        number of batches this call applied.
+        the next call goes on from there. Returns the number of batches this
+        call applied.
         """
         inbox, dates = self.stage(rows)
-        done = self.committed_dates()
-        applied = 0
-        for day in dates:
-            if day in done:
-                continue
-            if stop_after is not None and applied >= stop_after:
-                break
-            self.apply_batch(inbox, day)
-            applied += 1
-            if self.key is not None and applied % self.compact_every == 0:
+        chosen = dates[:stop_after]
+        if chosen:
+            self.apply_batches(inbox, chosen)
+            if len(self._pending()[1]) >= self.compact_runs:
                 self.compact()
-        if applied and self.key is not None:
-            self.compact()
-        return applied
-
-    # --- reading and compaction -----------------------------------------------------
-    def _batch_rows(self, commits: dict[_dt.date, str]) -> DataFrame:
-        """Rows of the given committed batches, read from their staged data."""
-        by_inbox: dict[str, list[str]] = {}
-        for day, inbox in commits.items():
-            by_inbox.setdefault(inbox, []).append(day.isoformat())
-        parts = [self.spark.read.parquet(inbox)
-                 .where(F.col(BATCH_COLUMN).isin(*[F.lit(d).cast("date") for d in sorted(days)]))
-                 .drop(BATCH_COLUMN)
-                 for inbox, days in sorted(by_inbox.items())]
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
+        return len(chosen)
+
+    def _batch_rows(self, record: dict) -> DataFrame:
+        """Rows that a run applied; its days are the first ones of what it staged."""
+        last = F.lit(max(record["dates"])).cast("date")
+        return self.spark.read.parquet(record["path"]).where(F.col(BATCH_COLUMN) <= last).drop(BATCH_COLUMN)
 
     def current(self) -> DataFrame:
-        """The stored table: newest version per key over the latest snapshot and the
-        batches committed after it; for unkeyed events, every stored event once."""
-        commits = self.commits()
-        if self.key is None:
-            if not commits:
-                raise FileNotFoundError(f"no batches committed under {self.root}")
-            return self._batch_rows(commits)
-        snap = self.latest_snapshot()
-        covered = set(snap["dates"]) if snap else set()
-        later = {d: p for d, p in commits.items() if d.isoformat() not in covered}
-        parts = []
-        if snap is not None:
-            parts.append(self.spark.read.parquet(snap["path"]))
-        if later:
-            parts.append(self._batch_rows(later))
+        """The stored table: newest version per key, or every stored event once."""
+        snapshot, pending = self._pending()
+        parts = ([self.spark.read.parquet(snapshot["path"])] if snapshot else []) + [self._batch_rows(r) for r in pending]
         if not parts:
             raise FileNotFoundError(f"nothing committed under {self.root}")
-        merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        return merged if not later else latest_version(merged, self.key, self.version_col)
+        merged = parts[0]
+        for part in parts[1:]:
+            merged = merged.unionByName(part)
+        if not pending:
+            return merged
+        return distinct_rows(merged) if self.key is None else latest_version(merged, self.key, self.version_col)
 
     def compact(self) -> None:
         """Write the current table as a new snapshot and record it."""
-        commits = self.commits()
-        if not commits:
-            return
         run_id = new_run_id()
-        path = f"{self.root}/snapshots/{run_id}"
+        path, held = f"{self.root}/snapshots/{run_id}", sorted(r["path"] for r in self.commits())
         self.current().write.parquet(path)
-        self._write_record("snapshot_commits", f"{run_id}.json", {
-            "run_id": run_id, "path": path, "dates": sorted(d.isoformat() for d in commits),
-            "committed_at": _dt.datetime.now(_dt.timezone.utc).isoformat(),
-        })
+        self._log.write("snapshot_commits", f"{run_id}.json", {"run_id": run_id, "path": path, "paths": held})

@@ -71,17 +71,9 @@ def invoice_event_rows(invoice_events: DataFrame) -> DataFrame:
     return distinct_rows(invoice_events)
 
 
-# The currency table is a fixed dimension (one row per currency code); it is
-# read to the driver and inlined into expressions. The cap makes that bound
-# explicit: a table this large is not a currency table.
-MAX_CURRENCIES = 1000
-
-
 def fx_rate_map(fx_rates: DataFrame) -> dict[str, object]:
-    """Currency code -> EUR rate, checked to be a small dimension."""
-    rows = fx_rates.select("currency", "rate_to_eur").limit(MAX_CURRENCIES + 1).collect()
-    if len(rows) > MAX_CURRENCIES:
-        raise ValueError(f"fx_rates holds more than {MAX_CURRENCIES} rows; expected one per currency")
+    """Currency code -> EUR rate, for use in expressions; the table has one row per currency."""
+    rows = fx_rates.select("currency", "rate_to_eur").distinct().collect()
     rates: dict[str, object] = {}
     for row in rows:
         if row.currency is None or row.rate_to_eur is None:

@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,8 +83,10 @@ def published_run(spark: SparkSession, root: str) -> str | None:
     """The newest published run id of ``root``, or None before the first publication."""
     try:
         pubs = spark.read.schema(PUBLICATION_SCHEMA).parquet(f"{root}/{PUBLICATIONS}")
-    except Exception:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
     row = pubs.orderBy(F.col("published_at").desc(), F.col("run_id").desc()).select("run_id").first()
     return row.run_id if row else None
 

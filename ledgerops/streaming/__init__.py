@@ -1,12 +1,7 @@
 """Structured Streaming versions of the live monitors.
 
-Extract rows arrive in micro-batches in any order. Each monitor keeps, per
-entity, the state of its newest version in a bucketed state table that every
-micro-batch merges into with DataFrame operations (no Python per row or per
-key): the batch is reduced per entity, the stored state of only those
-entities is read, a newer version replaces an older one and the change of
-each group's totals is emitted (+ for the new contribution, - for the one it
-replaces). Output and state of a micro-batch are committed under its batch
-id, so a restart from the streaming checkpoint neither loses nor
-double-counts rows; the current result sums the committed changes.
+Extract rows arrive in micro-batches in any order. Each monitor is a streaming
+aggregation that keeps the newest version of every entity in Spark's state
+store; its totals are written after each micro-batch under the batch id, so a
+restart from the streaming checkpoint neither loses nor double-counts rows.
 """

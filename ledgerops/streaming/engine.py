@@ -1,27 +1,31 @@
-"""Shared streaming machinery: sources, keyed state merged per micro-batch, idempotent sinks."""
+"""Shared streaming machinery: landing-folder sources and totals kept by streaming aggregations.
+
+State lives in Spark's own state store. A monitor is a streaming aggregation
+in complete mode; each micro-batch writes the monitor's current result under
+its batch id, so results can be read while the stream runs and a replayed
+micro-batch replaces what it wrote before.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerops.sources.schemas import SCHEMAS
-from ledgerops.streaming.keyed_state import BUCKET, FoldedOutput, KeyedState
 
-SIGN = "_sign"
-BATCH_ID = "_batch_id"
+#: Files that one micro-batch takes in at most, so that a backlog is worked off in bounded steps.
+MAX_FILES_PER_TRIGGER = 1000
+
+_BATCH, _MARKER, _SLOT = "_batch_id", "_is_marker", "_slot"
 
 
 def read_extract_stream(spark: SparkSession, path: str, entity: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream an extract from a landing path (a folder or a file glob) with its schema."""
-    reader = spark.readStream.schema(SCHEMAS[entity])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return spark.readStream.schema(SCHEMAS[entity]) \
+        .option("maxFilesPerTrigger", max_files_per_trigger or MAX_FILES_PER_TRIGGER).parquet(path)
 
 
 def table_glob(tables_dir: str, name: str) -> str:
@@ -29,109 +33,39 @@ def table_glob(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet*"
 
 
-def run_keyed(stream: DataFrame, store: str, key: str,
-              reduce_batch: Callable[[DataFrame], DataFrame],
-              merge: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame | None]],
-              fold: Callable[[DataFrame], DataFrame] | None = None,
-              buckets: int = 64, compact_every: int = 32) -> tuple[KeyedState, FoldedOutput | None]:
-    """Run a keyed stateful monitor over all available input, one micro-batch at a time.
-
-    For each micro-batch, in the JVM: ``reduce_batch`` collapses its rows to
-    one per key; the stored state rows of those keys are read (only the
-    buckets they hash to); ``merge(new, prior)`` returns the changed state
-    rows and the rows to emit (or None). The emitted rows are written under
-    ``<store>/sink``, then the state is committed; a batch id already
-    committed is skipped on replay, and an uncommitted one is recomputed and
-    overwrites its own output, so each micro-batch counts once. ``fold``
-    turns emitted rows into the current view; before a micro-batch starts, the
-    output of the committed ones is compacted every ``compact_every`` batches.
-    """
-    spark = stream.sparkSession
-    state = KeyedState(spark, f"{store.rstrip('/')}/state", key, buckets, compact_every)
-    output = FoldedOutput(spark, f"{store.rstrip('/')}/sink", fold, compact_every) if fold else None
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        committed = state.committed()
-        if batch_id in committed:
-            return
-        if output is not None:
-            output.maybe_compact(committed)
-        new = reduce_batch(batch).withColumn(BUCKET, state.bucket_of(F.col(key))) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            touched = [r[0] for r in new.select(BUCKET).distinct().collect()]
-            prior = state.current(touched) if touched else None
-            if prior is None:
-                prior = spark.createDataFrame([], new.schema)
-            else:
-                prior = prior.join(new.select(key), key, "left_semi")
-            changed, emitted = merge(new, prior)
-            if emitted is not None and output is not None:
-                output.write(batch_id, emitted)
-            state.commit(batch_id, changed)
-        finally:
-            new.unpersist()
-
-    query = (stream.writeStream
-             .option("checkpointLocation", f"{store.rstrip('/')}/checkpoint")
-             .foreachBatch(process)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
-    return state, output
+def newest_versions(versions: DataFrame, key: str) -> DataFrame:
+    """Streaming aggregation that keeps the newest exported version of every key."""
+    row = F.struct(*[c for c in versions.columns if c != key])
+    return versions.groupBy(key).agg(F.max_by(row, "exported_at").alias("_row")).select(key, "_row.*")
 
 
-def latest_contribution_merge(key: str, version_col: str, active: str, contribution: Sequence[str],
-                              group_keys: Sequence[str], measures: Sequence[str]):
-    """Merge for monitors that count each key's newest version in one group.
+def run_totals(state: DataFrame, store: str, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run a streaming aggregation over all available input and return its current summary.
 
-    A key whose incoming version is newer than its stored one changes state;
-    the stored version's contribution is retracted (sign -1) and the new one
-    added (+1). Emitted rows are the per-group changes of this micro-batch:
-    signed sums of each measure and of its non-NULL count.
-    """
-    cols = [key, version_col, active] + [c for c in contribution if c != active] + [BUCKET]
-
-    def merge(new: DataFrame, prior: DataFrame) -> tuple[DataFrame, DataFrame]:
-        n = new.select(*cols).alias("n")
-        p = prior.select(*cols).alias("p")
-        joined = n.join(p, F.col(f"n.{key}") == F.col(f"p.{key}"), "left")
-        newer = F.col(f"p.{version_col}").isNull() | (F.col(f"n.{version_col}") > F.col(f"p.{version_col}"))
-        changed = joined.where(newer)
-        state_rows = changed.select(*[F.col(f"n.{c}").alias(c) for c in cols])
-
-        def side(alias: str, sign: int) -> DataFrame:
-            return changed.where(F.coalesce(F.col(f"{alias}.{active}"), F.lit(False))).select(
-                F.lit(sign).alias(SIGN), *[F.col(f"{alias}.{c}").alias(c) for c in contribution if c != active])
-
-        deltas = side("p", -1).unionByName(side("n", 1))
-        sign = F.col(SIGN)
-        aggs = []
-        for m in measures:
-            aggs.append(F.sum(F.when(F.col(m).isNotNull(), sign * F.col(m))).alias(m))
-            aggs.append(F.sum(F.when(F.col(m).isNotNull(), sign)).cast("long").alias(f"_n_{m}"))
-        emitted = deltas.groupBy(*group_keys).agg(*aggs)
-        return state_rows, emitted
-
-    return merge
-
-
-def write_batches(stream: DataFrame, output: FoldedOutput, checkpoint_dir: str,
-                  output_mode: str = "append") -> None:
-    """Run ``stream`` until all available input is processed, writing each
-    micro-batch's rows as batch ``n`` of ``output``.
-
-    Spark's checkpoint tracks progress here: a micro-batch replayed after a
-    failure overwrites its own folder with the same rows, and every batch
-    before the running one is committed, so those may be compacted.
+    ``summarise`` turns the whole aggregated state into the monitor's result,
+    which every micro-batch writes under ``<store>/totals``. Two folders take
+    turns, so the previous result stays readable while the next is written.
     """
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        output.maybe_compact({b for b in output.written_batches() if b < batch_id})
-        output.write(batch_id, batch)
-
-    query = (stream.writeStream.outputMode(output_mode)
-             .option("checkpointLocation", checkpoint_dir)
-             .foreachBatch(commit)
+    store = store.rstrip("/")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        result = summarise(batch).withColumn(_MARKER, F.lit(False))
+        # The marker tells an empty result from none.
+        marker = batch.sparkSession.range(1).select(F.lit(True).alias(_MARKER))
+        result.unionByName(marker, allowMissingColumns=True).withColumn(_BATCH, F.lit(batch_id)) \
+            .write.mode("overwrite").parquet(f"{store}/totals/{_SLOT}={batch_id % 2}")
+
+    query = (state.writeStream.outputMode("complete")
+             .option("checkpointLocation", f"{store}/checkpoint")
+             .foreachBatch(write)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
+    return current_totals(state.sparkSession, store)
+
+
+def current_totals(spark: SparkSession, store: str) -> DataFrame:
+    """The result that the last finished micro-batch of a monitor wrote."""
+    written = spark.read.parquet(f"{store.rstrip('/')}/totals")
+    last = written.agg(F.max(_BATCH)).first()[0]
+    return written.where((F.col(_BATCH) == last) & ~F.col(_MARKER)).drop(_BATCH, _MARKER, _SLOT)

@@ -1,11 +1,10 @@
-"""The live monitors, each a streaming query plus the view of its committed result.
+"""The live monitors, each a streaming aggregation and the summary of its state.
 
 Every monitor is ``run_<name>(spark, source, store, ...)``: it streams the
-extract(s) from ``source`` paths, keeps its stream progress under
-``store/checkpoint`` and its per-entity state under ``store/state``, commits
-each micro-batch's changes under ``store/sink`` and returns the current
-result as a batch DataFrame over the committed rows. Calling it again with
-the same ``store`` resumes from the checkpoint and only processes new input.
+extract(s) from ``source`` paths, keeps progress and state under
+``store/checkpoint``, writes the current result after each micro-batch under
+``store/totals`` and returns it. Calling it again with the same ``store``
+resumes from the checkpoint and only processes new input.
 """
 
 from __future__ import annotations
@@ -14,23 +13,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerops.functions import rules as R
 from ledgerops.plans.models import (enriched_consultations, enriched_invoices, enriched_orders,
                                     invoice_groups, stage_consultation_rows, stage_invoice_rows,
                                     stage_order_rows)
 from ledgerops.plans.revenue_reports import GRACE_DAYS, PRIORITY_PRODUCT
-from ledgerops.operators.versions import latest_version
-from ledgerops.streaming.engine import (BATCH_ID, latest_contribution_merge, read_extract_stream,
-                                        run_keyed, write_batches)
-from ledgerops.streaming.keyed_state import FoldedOutput
-from ledgerops.streaming.order_state import FLAG_SCHEMA, order_invoice_merge, order_invoice_reduce
-
-
-def _paths(store: str) -> tuple[str, str]:
-    store = store.rstrip("/")
-    return f"{store}/sink", f"{store}/checkpoint"
+from ledgerops.streaming.engine import newest_versions, read_extract_stream, run_totals
 
 
 def _consultation_versions(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
@@ -38,89 +27,35 @@ def _consultation_versions(spark: SparkSession, source: str, max_files: int | No
     return enriched_consultations(stage_consultation_rows(rows, keep_version=True))
 
 
-def _totals(emitted: DataFrame | None, keys: list[str], counts: list[str], sums: list[str],
-            template: DataFrame) -> DataFrame:
-    """Current totals per group from the committed per-batch changes.
-
-    A count is the signed number of contributing keys; a sum keeps SQL
-    semantics (NULL when every contributing value is NULL).
-    """
-    if emitted is None:
-        fields = {f.name: f for f in template.schema.fields}
-        schema = T.StructType([fields[k] for k in keys]
-                              + [T.StructField(c, T.LongType(), True) for c in counts]
-                              + [T.StructField(c, R.EUR_AMOUNT, True) for c in sums])
-        return template.sparkSession.createDataFrame([], schema)
-    aggs = [F.coalesce(F.sum(F.col(f"_n_{c}")), F.lit(0)).cast("long").alias(c) for c in counts]
-    for c in sums:
-        aggs.append(F.when(F.sum(F.col(f"_n_{c}")) > 0, F.sum(F.col(c)).cast(R.EUR_AMOUNT)).alias(c))
-    return emitted.groupBy(*keys).agg(*aggs)
-
-
-def _run_contributions(spark: SparkSession, rows: DataFrame, store: str, key: str, active: str,
-                       group_keys: list[str], counts: list[str], sums: list[str] = ()) -> DataFrame:
-    contribution = [active] + group_keys + counts + list(sums)
-    measures = counts + list(sums)
-    merge = latest_contribution_merge(key, "exported_at", active, contribution, group_keys, measures)
-    value_cols = [c for m in measures for c in (m, f"_n_{m}")]
-
-    def fold(changes: DataFrame) -> DataFrame:
-        return changes.groupBy(*group_keys).agg(*[F.sum(c).alias(c) for c in value_cols])
-
-    state, output = run_keyed(rows, store, key, lambda b: latest_version(b, key, "exported_at"), merge, fold)
-    return _totals(output.view(state.committed()), group_keys, counts, list(sums), rows)
-
-
-def _newest_per_key(committed: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    """The row of the latest committed micro-batch for every key (NULL keys are keys too)."""
-    return committed.groupBy(*keys).agg(
-        *[F.max_by(F.col(c), F.col(BATCH_ID)).alias(c) for c in columns if c not in keys]) \
-        .select(*columns)
-
-
-def _versions_for(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    return rows.select(key, "exported_at", *columns)
-
-
 # --- consultation monitors ------------------------------------------------------------
 
 def run_consultation_status_counts(spark: SparkSession, source: str, store: str,
                                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Current consultations per status category."""
-    versions = _consultation_versions(spark, source, max_files_per_trigger) \
-        .withColumn("_one", F.lit(1)).withColumn("_active", F.lit(True))
-    rows = _versions_for(versions, "consultation_id", ["_active", "status_category", "_one"])
-    totals = _run_contributions(spark, rows, store, "consultation_id", "_active", ["status_category"], ["_one"])
-    return totals.where(F.col("_one") > 0).select("status_category", F.col("_one").alias("consultations"))
+    versions = _consultation_versions(spark, source, max_files_per_trigger)
+    newest = newest_versions(versions.select("consultation_id", "exported_at", "status_category"), "consultation_id")
+    return run_totals(newest, store, lambda rows: rows.groupBy("status_category").agg(
+        F.count(F.lit(1)).alias("consultations")))
 
 
 def run_daily_sla_breaches(spark: SparkSession, source: str, store: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Resolved and breached consultations per resolution date, on each case's newest version."""
-    versions = _consultation_versions(spark, source, max_files_per_trigger) \
-        .withColumn("_active", F.coalesce(F.col("is_resolved"), F.lit(False))) \
-        .withColumn("_resolved", F.lit(1)) \
-        .withColumn("_breached", F.when(F.col("is_sla_breached"), 1))
-    rows = _versions_for(versions, "consultation_id", ["_active", "resolution_date", "_resolved", "_breached"])
-    totals = _run_contributions(spark, rows, store, "consultation_id", "_active", ["resolution_date"],
-                                ["_resolved", "_breached"])
-    return totals.where(F.col("_resolved") > 0).select(
-        "resolution_date", F.col("_resolved").alias("resolved"), F.col("_breached").alias("breached"))
+    versions = _consultation_versions(spark, source, max_files_per_trigger)
+    newest = newest_versions(versions.select(
+        "consultation_id", "exported_at", "resolution_date", "is_resolved", "is_sla_breached"), "consultation_id")
+    return run_totals(newest, store, lambda rows: rows.where("is_resolved").groupBy("resolution_date").agg(
+        F.count(F.lit(1)).alias("resolved"), F.count_if("is_sla_breached").alias("breached")))
 
 
 def run_hourly_consultation_intake(spark: SparkSession, source: str, store: str,
                                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Consultations opened per hour of their newest version's opening time."""
     versions = _consultation_versions(spark, source, max_files_per_trigger) \
-        .withColumn("hour_start", F.date_trunc("hour", F.col("consultation_timestamp")).cast("timestamp_ntz")) \
-        .withColumn("_one", F.lit(1)) \
-        .withColumn("_linked", F.when(F.col("order_id").isNotNull(), 1)) \
-        .withColumn("_active", F.lit(True))
-    rows = _versions_for(versions, "consultation_id", ["_active", "hour_start", "_one", "_linked"])
-    totals = _run_contributions(spark, rows, store, "consultation_id", "_active", ["hour_start"],
-                                ["_one", "_linked"])
-    return totals.where(F.col("_one") > 0).select(
-        "hour_start", F.col("_one").alias("consultations"), F.col("_linked").alias("linked"))
+        .withColumn("hour_start", R.start_of_hour(F.col("consultation_timestamp")))
+    newest = newest_versions(versions.select("consultation_id", "exported_at", "hour_start", "order_id"), "consultation_id")
+    return run_totals(newest, store, lambda rows: rows.groupBy("hour_start").agg(
+        F.count(F.lit(1)).alias("consultations"), F.count("order_id").alias("linked")))
 
 
 # --- order and invoice monitors --------------------------------------------------------
@@ -130,19 +65,14 @@ def run_recognized_revenue_by_month(spark: SparkSession, source: str, store: str
                                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Recognised revenue per month, each order counted in its newest version only."""
     raw = read_extract_stream(spark, source, "order_ledger", max_files_per_trigger)
-    versions = enriched_orders(stage_order_rows(raw, keep_version=True), rates) \
-        .withColumn("_active", F.col("is_recognized_revenue")).withColumn("_one", F.lit(1))
-    measures = ["order_amount_eur", "order_refund_amount_eur", "order_net_revenue_eur"]
-    rows = _versions_for(versions, "order_id", ["_active", "order_revenue_month", "_one"] + measures)
-    totals = _run_contributions(spark, rows, store, "order_id", "_active", ["order_revenue_month"],
-                                ["_one"], measures)
-    return totals.where(F.col("_one") > 0).select(
-        "order_revenue_month", F.col("_one").alias("paid_orders"),
-        F.col("order_amount_eur").alias("amount_eur"), F.col("order_refund_amount_eur").alias("refund_eur"),
-        F.col("order_net_revenue_eur").alias("net_revenue_eur"))
-
-
-GROUP_COLUMNS = ["order_id", "invoice_date", "invoice_currency"]
+    versions = enriched_orders(stage_order_rows(raw, keep_version=True), rates)
+    measures = {"amount_eur": "order_amount_eur", "refund_eur": "order_refund_amount_eur",
+                "net_revenue_eur": "order_net_revenue_eur"}
+    newest = newest_versions(versions.select(
+        "order_id", "exported_at", "order_revenue_month", "is_recognized_revenue", *measures.values()), "order_id")
+    return run_totals(newest, store, lambda rows: rows.where("is_recognized_revenue").groupBy("order_revenue_month").agg(
+        F.count(F.lit(1)).alias("paid_orders"),
+        *[F.sum(column).cast(R.EUR_AMOUNT).alias(name) for name, column in measures.items()]))
 
 
 def run_invoice_group_totals(spark: SparkSession, source: str, store: str,
@@ -152,19 +82,10 @@ def run_invoice_group_totals(spark: SparkSession, source: str, store: str,
 
     Redeliveries are dropped by streaming deduplication over every column
     (state keyed by the full row), then a streaming aggregation keeps one
-    running row per (order, booking date, currency); each micro-batch commits
-    the groups it changed, and the view takes each group's newest committed row.
+    running row per (order, booking date, currency).
     """
     rows = read_extract_stream(spark, source, "invoice_events", max_files_per_trigger).dropDuplicates()
-    events = enriched_invoices(stage_invoice_rows(rows), rates)
-    groups = invoice_groups(events)
-    sink, checkpoint = _paths(store)
-    output = FoldedOutput(spark, sink, lambda rows: _newest_per_key(rows, GROUP_COLUMNS, groups.columns))
-    write_batches(groups, output, checkpoint, output_mode="update")
-    view = output.view(output.written_batches())
-    if view is None:
-        return spark.createDataFrame([], groups.schema)
-    return view
+    return run_totals(invoice_groups(enriched_invoices(stage_invoice_rows(rows), rates)), store, lambda groups: groups)
 
 
 def run_uninvoiced_paid_orders(spark: SparkSession, order_source: str, invoice_source: str, store: str,
@@ -172,38 +93,38 @@ def run_uninvoiced_paid_orders(spark: SparkSession, order_source: str, invoice_s
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Paid orders still lacking a revenue invoice ``grace_days`` after payment.
 
-    Both extracts stream into one keyed state per order: the newest order
-    version and the earliest revenue-invoice date seen. Each micro-batch
-    commits the merged state of the orders it touched; the flags are
-    evaluated on the committed state of every order, with the as-of date being
-    the last export date seen -- so a flag disappears once a qualifying
-    invoice or a newer order version has arrived.
+    Both extracts stream into one aggregation per order: the newest order
+    version and the earliest revenue-invoice date seen. The flags are evaluated
+    on every order after each micro-batch, with the as-of date being the last
+    export date seen -- so a flag disappears once a qualifying invoice or a
+    newer order version has arrived.
     """
     orders = read_extract_stream(spark, order_source, "order_ledger", max_files_per_trigger)
     order_rows = enriched_orders(stage_order_rows(orders, keep_version=True), rates).select(
-        "order_id", F.lit("order").alias("_kind"), "customer_id", "product_name", "order_paid_date",
+        "order_id", "customer_id", "product_name", "order_paid_date",
         "order_net_revenue_eur", "exported_at", F.lit(None).cast("date").alias("first_revenue_invoice"))
     invoices = read_extract_stream(spark, invoice_source, "invoice_events", max_files_per_trigger)
     invoice_rows = invoices.where((F.col("total_invoice_gross") > 0) & F.col("order_id").isNotNull()
                                   & F.col("invoice_date").isNotNull()).select(
-        "order_id", F.lit("invoice").alias("_kind"), F.lit(None).cast("string").alias("customer_id"),
+        "order_id", F.lit(None).cast("string").alias("customer_id"),
         F.lit(None).cast("string").alias("product_name"), F.lit(None).cast("date").alias("order_paid_date"),
         F.lit(None).cast(R.EUR_AMOUNT).alias("order_net_revenue_eur"),
         F.lit(None).cast("timestamp_ntz").alias("exported_at"),
         F.col("invoice_date").alias("first_revenue_invoice"))
     merged = order_rows.unionByName(invoice_rows)
-    state, _ = run_keyed(merged, store, "order_id", order_invoice_reduce, order_invoice_merge)
-    newest = state.current()
-    if newest is None:
-        return merged.sparkSession.createDataFrame([], FLAG_SCHEMA)
-    last_export = newest.agg(F.to_date(F.max("last_export"))).first()[0]
-    if last_export is None:
-        return merged.sparkSession.createDataFrame([], FLAG_SCHEMA)
-    as_of = F.lit(last_export.isoformat()).cast("date")
-    deadline = F.date_add(F.col("order_paid_date"), grace_days)
-    flagged = newest.where(F.col("has_order") & F.col("order_paid_date").isNotNull() & (deadline < as_of)) \
-        .where(F.col("first_revenue_invoice").isNull() | (F.col("first_revenue_invoice") > deadline))
-    return flagged.select(
-        "order_id", "customer_id", "product_name", "order_paid_date", "order_net_revenue_eur",
-        R.day_difference(as_of, deadline).alias("days_overdue"),
-        F.coalesce(F.col("product_name") == PRIORITY_PRODUCT, F.lit(False)).alias("is_priority"))
+    fields = F.struct("customer_id", "product_name", "order_paid_date", "order_net_revenue_eur")
+    state = merged.groupBy("order_id").agg(
+        F.max_by(fields, "exported_at").alias("_order"), F.max("exported_at").alias("last_export"),
+        F.min("first_revenue_invoice").alias("first_revenue_invoice"))
+
+    def flagged(rows: DataFrame) -> DataFrame:
+        orders = rows.where("last_export is not null").select("order_id", "_order.*", "first_revenue_invoice")
+        as_of = F.lit(rows.agg(F.to_date(F.max("last_export"))).first()[0]).cast("date")
+        deadline = F.date_add(F.col("order_paid_date"), grace_days)
+        late = (deadline < as_of) & (F.col("first_revenue_invoice").isNull() | (F.col("first_revenue_invoice") > deadline))
+        return orders.where(late).select(
+            "order_id", "customer_id", "product_name", "order_paid_date", "order_net_revenue_eur",
+            R.day_difference(as_of, deadline).alias("days_overdue"),
+            F.coalesce(F.col("product_name") == PRIORITY_PRODUCT, F.lit(False)).alias("is_priority"))
+
+    return run_totals(state, store, flagged)

@@ -66,3 +66,17 @@ def test_distinct_customers(layers):
         n, distinct = exact_counts[r.consultation_month]
         assert r.consultations == n
         assert abs(r.approx_customers - distinct) <= 0.05 * distinct
+
+
+def test_percentiles_of_groups_of_every_size(spark):
+    """One formula holds from a single value to far more than the rank grid has."""
+    draw = np.random.default_rng(1)
+    groups = {n: np.round(draw.exponential(50, n), 2) for n in (1, 2, 3, 7, 10, 99, 100, 101, 700, 999, 1000, 1001, 5000, 30_000)}
+    rows = spark.createDataFrame([(n, float(v)) for n, values in groups.items() for v in values] + [(0, None)], "n long, v double")
+    for row in approx.approx_percentiles_by(rows, "v", ["n"], [0.5, 0.9], "counted", ["median", "p90"]).collect():
+        if row.n == 0:
+            assert (row.counted, row.median, row.p90) == (0, None, None)
+        elif row.n <= 1000:
+            assert (row.median, row.p90) == (pytest.approx(exact(groups[row.n], 0.5)), pytest.approx(exact(groups[row.n], 0.9)))
+        else:
+            assert within_rank_bound(row.median, groups[row.n], 0.5) and within_rank_bound(row.p90, groups[row.n], 0.9)

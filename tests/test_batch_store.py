@@ -14,7 +14,7 @@ def _read(spark, name):
 
 def test_orders_resume_after_stop_and_reapply(spark, scratch):
     rows = _read(spark, "order_ledger")
-    store = BatchStore(spark, f"{scratch}/orders", "order_id", compact_every=50)
+    store = BatchStore(spark, f"{scratch}/orders", "order_id", compact_runs=2)
     first = store.apply(rows, stop_after=120)
     assert first == 120
     partial = store.current()
@@ -31,14 +31,14 @@ def test_orders_resume_after_stop_and_reapply(spark, scratch):
     assert_same_rows(final.collect(), current_orders(rows).collect(), "final orders")
     # re-applying a committed batch changes nothing
     inbox, _ = store.stage(rows)
-    store.apply_batch(inbox, committed[0])
+    store.apply_batches(inbox, committed[:1])
     store.compact()
     assert_same_rows(store.current().collect(), current_orders(rows).collect(), "after re-apply")
 
 
 def test_consultations_merge(spark, scratch):
     rows = _read(spark, "consultations")
-    store = BatchStore(spark, f"{scratch}/consultations", "consultation_id", compact_every=64)
+    store = BatchStore(spark, f"{scratch}/consultations", "consultation_id", compact_runs=2)
     store.apply(rows)
     assert_same_rows(store.current().collect(), current_consultations(rows).collect(), "consultations")
 
@@ -59,8 +59,20 @@ def test_late_day_after_compaction(spark, scratch):
     rows = _read(spark, "order_ledger")
     days = sorted(r[0] for r in rows.select(F.to_date("exported_at")).distinct().collect())
     late = days[len(days) // 2]
-    store = BatchStore(spark, f"{scratch}/late", "order_id", compact_every=40)
+    store = BatchStore(spark, f"{scratch}/late", "order_id", compact_runs=2)
     store.apply(rows.where(F.to_date("exported_at") != F.lit(late.isoformat()).cast("date")))
     assert late not in store.committed_dates()
     assert store.apply(rows) == 1
     assert_same_rows(store.current().collect(), current_orders(rows).collect(), "late day")
+
+
+def test_late_rows_of_an_applied_day_count(spark, scratch):
+    """The extract is delivered at noon and again, whole, at night."""
+    for name, key, whole in (("order_ledger", "order_id", current_orders), ("invoice_events", None, invoice_event_rows)):
+        rows = _read(spark, name)
+        store = BatchStore(spark, f"{scratch}/{name}", key, compact_runs=3)
+        store.apply(rows.where("hour(exported_at) < 12"))
+        assert store.apply(rows) > 0 and store.apply(rows) == 0
+        assert_same_rows(store.current().collect(), whole(rows).collect(), name)
+        store.compact()
+        assert_same_rows(store.current().collect(), whole(rows).collect(), f"{name} compacted")

@@ -81,3 +81,12 @@ def test_replace_tables_publishes_complete_runs(spark, scratch):
     assert read_published(spark, root, "a").count() == 7
     # the earlier run is still readable in its own folder
     assert spark.read.parquet(f"{root}/runs/{first}/a").count() == 3
+
+
+def test_marts_replace_what_stands_at_their_target(spark, scratch):
+    from ledgerops import jobs
+    for job in (jobs.revenue_reconciliation, jobs.ops_consultation_mart):
+        first = job(spark, data_dir("odd"), target=f"{scratch}/{job.__name__}").collect()
+        again = job(spark, data_dir("odd"), target=f"{scratch}/{job.__name__}").collect()
+        assert first
+        assert_same_rows(again, first, job.__name__)
