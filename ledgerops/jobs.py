@@ -17,6 +17,7 @@ from ledgerops.plans import approx, controls, history, order_kpis, ops_kpis, rev
 from ledgerops.plans.churn import churn_risk_from_contacts as churn_score
 from ledgerops.plans.layers import ModelLayers
 from ledgerops.plans.loading import load_extract
+from ledgerops.plans.marts import ops_consultation_mart as ops_mart
 from ledgerops.plans.refresh import refresh_models
 from ledgerops.sources.batch_store import BatchStore
 from ledgerops.sources.extracts import (current_orders, invoice_event_rows, read_extract, read_extracts,
@@ -85,8 +86,14 @@ def order_grain_reconciliation(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def ops_consultation_mart(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Writes the operations mart, replacing the previous one, and returns it."""
-    return _replaced(spark, layers(spark, tables_dir).ops_consultation_mart, "ops_consultation_mart", target)
+    """Writes the operations mart, replacing the previous one, and returns it.
+
+    The current consultations are stored first: the mart needs them twice, for
+    the contact counts and as its rows.
+    """
+    m = layers(spark, tables_dir)
+    cases = _replaced(spark, m.enriched_consultations, "enriched_consultations", None)
+    return _replaced(spark, ops_mart(cases, m.enriched_orders), "ops_consultation_mart", target)
 
 
 # --- order KPIs ---------------------------------------------------------------

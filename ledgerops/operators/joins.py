@@ -26,15 +26,16 @@ def full_outer_on_key(one_side: DataFrame, many_side: DataFrame, key: str) -> Da
 SPREAD = 8
 
 
-def attach_by_key(facts: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
-    """Left-join a table with one row per key onto fact rows, keeping every fact row.
+def attach_by_key(facts: DataFrame, per_key: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join a table with one row per key onto fact rows; by default every fact row stays.
 
     The facts of one key, and those without a key, are dealt over ``SPREAD``
     join keys by their content, and each row of ``per_key`` is repeated for
     all of them: adaptive execution does not split a hot key when the other
     side is an aggregate. When ``per_key`` is small, it is broadcast after
-    being measured and the facts are not shuffled at all.
+    being measured and the facts are not shuffled at all. All columns of
+    ``facts`` are read to spread them, so select what is needed before.
     """
     spread = F.pmod(F.xxhash64(*facts.columns), F.lit(SPREAD)).cast("int")
     repeated = per_key.withColumn("_spread", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
-    return facts.withColumn("_spread", spread).join(repeated, on=[key, "_spread"], how="left").drop("_spread")
+    return facts.withColumn("_spread", spread).join(repeated, on=[key, "_spread"], how=how).drop("_spread")

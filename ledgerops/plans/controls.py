@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerops.functions import rules as R
+from ledgerops.operators.joins import attach_by_key
 from ledgerops.operators.metrics import count_true
 
 
@@ -23,10 +24,6 @@ def _rule_counts(table_name: str, rows: DataFrame, rules: Mapping[str, Column])
         .select("table_name", "_p.rule", "_p.failing_rows", "total_rows")
 
 
-def _known(ids: DataFrame, key: str = "order_id") -> DataFrame:
-    return ids.select(F.col(key).alias("_known_id"), F.lit(True).alias("_known"))
-
-
 def extract_validation_summary(current_orders: DataFrame, invoice_rows: DataFrame,
                                enriched_consultations: DataFrame,
                                rates: Mapping[str, object]) -> DataFrame:
@@ -41,20 +38,23 @@ def extract_validation_summary(current_orders: DataFrame, invoice_rows: DataFram
     def not_convertible(currency: Column) -> Column:
         return currency.isNull() | ~currency.isin(*codes) if codes else F.lit(True)
 
-    known_orders = _known(current_orders.select("order_id"))
+    known_orders = current_orders.select("order_id", F.lit(True).alias("_known"))
     orders = _rule_counts("order_ledger", current_orders, {
         "currency_not_convertible": not_convertible(F.col("order_currency")),
         "paid_before_order": F.to_date("order_paid_date") < F.to_date("order_date"),
         "amount_missing": F.col("order_amount").isNull(),
         "refund_missing": F.col("refund_amount").isNull(),
     })
-    invoices_known = invoice_rows.join(known_orders, F.col("order_id") == F.col("_known_id"), "left")
+    invoices_known = attach_by_key(
+        invoice_rows.select("order_id", "invoice_id", "invoice_date", "invoice_currency"), known_orders, "order_id")
     invoices = _rule_counts("invoice_events", invoices_known, {
         "order_missing": F.col("order_id").isNull(),
         "currency_not_convertible": not_convertible(F.col("invoice_currency")),
         "unknown_order": F.col("order_id").isNotNull() & F.col("_known").isNull(),
     })
-    cons_known = enriched_consultations.join(known_orders, F.col("order_id") == F.col("_known_id"), "left")
+    cons_known = attach_by_key(
+        enriched_consultations.select("consultation_id", "order_id", "status_category", "lifecycle_stage",
+                                      "consultation_timestamp", "resolution_timestamp"), known_orders, "order_id")
     consultations = _rule_counts("consultations", cons_known, {
         "unknown_status": F.col("status_category") == R.UNKNOWN_STATUS_CATEGORY,
         "unknown_type": F.col("lifecycle_stage") == R.OTHER_LIFECYCLE_STAGE,
@@ -75,7 +75,7 @@ def customer_country_conflicts(current_orders: DataFrame) -> DataFrame:
 
 def dangling_consultation_links(staged_consultations: DataFrame, current_orders: DataFrame) -> DataFrame:
     """Consultations linked to an order id the order system does not know."""
-    return staged_consultations.where(F.col("order_id").isNotNull()) \
-        .join(current_orders.select("order_id"), "order_id", "left_anti") \
-        .select("consultation_id", "order_id", "customer_id", "current_status",
-                F.col("consultation_timestamp").alias("consultation_date"))
+    linked = staged_consultations.where(F.col("order_id").isNotNull()).select(
+        "consultation_id", "order_id", "customer_id", "current_status",
+        F.col("consultation_timestamp").alias("consultation_date"))
+    return attach_by_key(linked, current_orders.select("order_id"), "order_id", "left_anti").select(linked.columns)

@@ -34,17 +34,16 @@ def daily_open_backlog(consultations: DataFrame) -> DataFrame:
         latest_per_period(rows, "consultation_id", F.to_date("exported_at"), "exported_at"),
         "consultation_id")
     status = F.col("current_status")
-    flags = daily.select(
-        "_period", "_next_period",
-        F.lit(1).alias("known_consultations"),
-        F.when(R.is_stuck(status), 1).otherwise(0).alias("open_consultations"),
-        F.when(R.status_category(status) == "open_payment_blocked", 1).otherwise(0).alias("payment_blocked"))
-    starts = flags.select(F.col("_period").alias("day"), *BACKLOG_MEASURES)
-    ends = flags.where(F.col("_next_period").isNotNull()).select(
-        F.col("_next_period").alias("day"), *[(-F.col(m)).alias(m) for m in BACKLOG_MEASURES])
-    return running_totals_by_day(starts.unionByName(ends),
-                                 F.min(F.to_date("exported_at")), F.max(F.to_date("exported_at")),
-                                 BACKLOG_MEASURES, rows)
+    # A version counts from its own day on and no longer from the next version's day.
+    edges = F.array(F.struct(F.col("_period").alias("day"), F.lit(1).alias("sign")),
+                    F.struct(F.col("_next_period").alias("day"), F.lit(-1).alias("sign")))
+    sign = F.col("edge.sign")
+    deltas = daily.withColumn("edge", F.explode(edges)).where(F.col("edge.day").isNotNull()).select(
+        F.col("edge.day").alias("day"),
+        sign.alias("known_consultations"),
+        F.when(R.is_stuck(status), sign).otherwise(0).alias("open_consultations"),
+        F.when(R.status_category(status) == "open_payment_blocked", sign).otherwise(0).alias("payment_blocked"))
+    return running_totals_by_day(deltas, BACKLOG_MEASURES)
 
 
 def revenue_restatement_by_month(order_ledger: DataFrame, rates: Mapping[str, object]) -> DataFrame:

@@ -2,12 +2,13 @@
 
 Rates are shares of consultation counts; resolution-time statistics use the
 calendar hours of resolved consultations (status exactly 'done') that have a
-resolution time.
+resolution time. Rates and percentiles take ``by``, the columns to slice them by.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,27 +27,27 @@ def resolved_hours() -> Column:
     return F.when(F.col(RESOLVED_COLUMN), F.col(HOURS_COLUMN))
 
 
-def consultation_resolution_rate(ec: DataFrame) -> DataFrame:
-    return ec.agg(count_true(F.col(RESOLVED_COLUMN)).alias("resolved_consultations"),
+def consultation_resolution_rate(ec: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return ec.groupBy(*by).agg(count_true(F.col(RESOLVED_COLUMN)).alias("resolved_consultations"),
                   F.count(F.lit(1)).alias("total_consultations")) \
         .withColumn("resolution_rate", ratio(F.col("resolved_consultations"), F.col("total_consultations")))
 
 
-def resolution_time_percentiles(ec: DataFrame) -> DataFrame:
+def resolution_time_percentiles(ec: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     p = exact_percentiles(resolved_hours(), [0.5, 0.9])
-    return ec.agg(F.count(resolved_hours()).alias("resolved_counted"), p.alias("_p")) \
-        .select("resolved_counted", F.col("_p")[0].alias("median_hours"), F.col("_p")[1].alias("p90_hours"))
+    return ec.groupBy(*by).agg(F.count(resolved_hours()).alias("resolved_counted"), p.alias("_p")) \
+        .select(*by, "resolved_counted", F.col("_p")[0].alias("median_hours"), F.col("_p")[1].alias("p90_hours"))
 
 
-def sla_breach_rate(ec: DataFrame) -> DataFrame:
-    return ec.agg(count_true(F.col("is_sla_breached")).alias("breached_consultations"),
+def sla_breach_rate(ec: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return ec.groupBy(*by).agg(count_true(F.col("is_sla_breached")).alias("breached_consultations"),
                   count_true(F.col(RESOLVED_COLUMN)).alias("resolved_consultations")) \
         .withColumn("breach_rate", ratio(F.col("breached_consultations"), F.col("resolved_consultations")))
 
 
-def stuck_queue_rate(ec: DataFrame) -> DataFrame:
+def stuck_queue_rate(ec: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     category = F.col("status_category")
-    return ec.agg(
+    return ec.groupBy(*by).agg(
         F.count(F.lit(1)).alias("total_consultations"),
         count_true(F.col("is_stuck")).alias("stuck"),
         count_true(category == "open_payment_blocked").alias("payment_blocked"),
@@ -56,9 +57,9 @@ def stuck_queue_rate(ec: DataFrame) -> DataFrame:
      .withColumn("payment_blocked_share_of_stuck", ratio(F.col("payment_blocked"), F.col("stuck")))
 
 
-def on_time_resolution_rate(ec: DataFrame, limit_hours: float = R.SLA_BREACH_HOURS) -> DataFrame:
+def on_time_resolution_rate(ec: DataFrame, limit_hours: float = R.SLA_BREACH_HOURS, by: Sequence[str] = ()) -> DataFrame:
     """North-star KPI, over all consultations and over resolved ones."""
-    return ec.agg(
+    return ec.groupBy(*by).agg(
         count_true(R.on_time(F.col(HOURS_COLUMN), F.col(RESOLVED_COLUMN), limit_hours)).alias("on_time"),
         F.count(F.lit(1)).alias("total_consultations"),
         count_true(F.col(RESOLVED_COLUMN)).alias("resolved_consultations"),

@@ -1,11 +1,13 @@
 """Order-fulfilment KPIs, computed at order grain from the enriched orders.
 
 Order KPIs never read the operations mart, where an order repeats once per
-consultation.
+consultation. Rates and lags take ``by``, the columns to slice them by.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,26 +19,26 @@ PARTIALLY_PAID = "partially_paid"
 NOT_PAID_GROUP = "not_paid"
 
 
-def order_completion_rate(enriched_orders: DataFrame) -> DataFrame:
+def order_completion_rate(enriched_orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Share of current orders whose status is exactly 'paid'."""
     paid = count_true(F.col("order_status") == PAID)
-    return enriched_orders.agg(paid.alias("paid_orders"), F.count(F.lit(1)).alias("total_orders")) \
+    return enriched_orders.groupBy(*by).agg(paid.alias("paid_orders"), F.count(F.lit(1)).alias("total_orders")) \
         .withColumn("completion_rate", ratio(F.col("paid_orders"), F.col("total_orders")))
 
 
-def partial_payment_rate(enriched_orders: DataFrame) -> DataFrame:
+def partial_payment_rate(enriched_orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Share of current orders whose status is exactly 'partially_paid'."""
     partial = count_true(F.col("order_status") == PARTIALLY_PAID)
-    return enriched_orders.agg(partial.alias("partially_paid_orders"),
+    return enriched_orders.groupBy(*by).agg(partial.alias("partially_paid_orders"),
                                F.count(F.lit(1)).alias("total_orders")) \
         .withColumn("partial_payment_rate", ratio(F.col("partially_paid_orders"), F.col("total_orders")))
 
 
-def payment_collection_lag(enriched_orders: DataFrame) -> DataFrame:
+def payment_collection_lag(enriched_orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Median and P90 days from order to payment; unpaid orders drop out, negatives stay."""
     p = exact_percentiles(F.col("days_to_payment"), [0.5, 0.9])
-    return enriched_orders.agg(F.count("days_to_payment").alias("orders_counted"), p.alias("_p")) \
-        .select("orders_counted", F.col("_p")[0].alias("median_days"), F.col("_p")[1].alias("p90_days"))
+    return enriched_orders.groupBy(*by).agg(F.count("days_to_payment").alias("orders_counted"), p.alias("_p")) \
+        .select(*by, "orders_counted", F.col("_p")[0].alias("median_days"), F.col("_p")[1].alias("p90_days"))
 
 
 def payment_lag_by_product(enriched_orders: DataFrame) -> DataFrame:
@@ -49,10 +51,10 @@ def payment_lag_by_product(enriched_orders: DataFrame) -> DataFrame:
                 F.col("_p")[1].alias("p90_days"))
 
 
-def refund_rate(enriched_orders: DataFrame) -> DataFrame:
+def refund_rate(enriched_orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Share of current orders carrying a refund above zero."""
     refunded = count_true(F.col("order_refund_amount") > 0)
-    return enriched_orders.agg(refunded.alias("refunded_orders"), F.count(F.lit(1)).alias("total_orders")) \
+    return enriched_orders.groupBy(*by).agg(refunded.alias("refunded_orders"), F.count(F.lit(1)).alias("total_orders")) \
         .withColumn("refund_rate", ratio(F.col("refunded_orders"), F.col("total_orders")))
 
 

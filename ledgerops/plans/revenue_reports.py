@@ -121,7 +121,7 @@ def refund_period_alignment(enriched_invoices: DataFrame, enriched_orders: DataF
         .select("order_id", F.col("invoice_revenue_month").alias("refund_month"),
                 "invoice_refund_amount_eur")
     orders = enriched_orders.select("order_id", "order_revenue_month")
-    paired = refunds.join(orders, "order_id", "inner")
+    paired = attach_by_key(refunds, orders, "order_id", "inner")
     misaligned = F.coalesce(F.col("refund_month") != F.col("order_revenue_month"), F.lit(True))
     return paired.where(misaligned).groupBy("order_revenue_month", "refund_month").agg(
         F.count(F.lit(1)).alias("refund_events"),
@@ -132,7 +132,7 @@ def refund_period_alignment(enriched_invoices: DataFrame, enriched_orders: DataF
 def currency_consistency_violations(invoice_rows: DataFrame, enriched_orders: DataFrame) -> DataFrame:
     """Events of known orders booked in another currency (NULL-aware, exact text)."""
     orders = enriched_orders.select("order_id", "order_currency")
-    return invoice_rows.join(orders, "order_id", "inner") \
+    return attach_by_key(invoice_rows, orders, "order_id", "inner") \
         .where(~F.col("invoice_currency").eqNullSafe(F.col("order_currency"))) \
         .select("order_id", "invoice_id", "invoice_date", "order_currency", "invoice_currency",
                 "total_invoice_gross", "refund_amount")
@@ -190,7 +190,7 @@ def refund_lag_by_product(enriched_invoices: DataFrame, enriched_orders: DataFra
         .select("order_id", "invoice_revenue_date", "invoice_refund_amount_eur")
     orders = enriched_orders.select("order_id", "product_name", "order_paid_date")
     lag = R.day_difference(F.col("invoice_revenue_date"), F.col("order_paid_date"))
-    return refunds.join(orders, "order_id", "inner").groupBy("product_name").agg(
+    return attach_by_key(refunds, orders, "order_id", "inner").groupBy("product_name").agg(
         F.count(F.lit(1)).alias("refund_events"),
         F.count(lag).alias("events_counted"),
         exact_percentiles(lag, [0.5, 0.9]).alias("_p"),

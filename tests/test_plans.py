@@ -45,3 +45,20 @@ def test_scan_prunes_columns_and_pushes_filters(spark):
     assert scans and all("consultation" not in s for s in scans)
     # the refund KPI reads the key, the export time and the refund amount only
     assert all("order_status" not in s and "customer_id" not in s for s in scans)
+
+
+def test_daily_backlog_reads_the_versions_once(spark):
+    plan = physical_plan(jobs.daily_open_backlog(spark, data_dir("sf0.001")))
+    assert plan.count("FileScan parquet") == 1
+
+
+@pytest.mark.parametrize("name", ["refund_period_alignment", "refund_lag_by_product", "currency_consistency_violations",
+                                  "dangling_consultation_links", "extract_validation_summary"])
+def test_hot_orders_are_spread_in_joins(spark, name):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = physical_plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    joins = [line for line in plan.splitlines() if "SortMergeJoin" in line]
+    assert joins and all("_spread" in line for line in joins)
