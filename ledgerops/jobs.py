@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerops.plans import approx, controls, history, order_kpis, ops_kpis, revenue_reports, scorecard
+from ledgerops.plans import approx, controls, history, order_kpis, ops_kpis, retention, revenue_reports, scorecard
 from ledgerops.plans.churn import churn_risk_from_contacts as churn_score
 from ledgerops.plans.layers import ModelLayers
 from ledgerops.plans.loading import load_extract
@@ -218,6 +218,10 @@ def business_hours_resolution_percentiles(spark: SparkSession, tables_dir: str)
     return ops_kpis.business_hours_resolution_percentiles(layers(spark, tables_dir).staged_consultations)
 
 
+def business_hours_sla_breach_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops_kpis.business_hours_sla_breach_rate(layers(spark, tables_dir).staged_consultations)
+
+
 # --- revenue reports -------------------------------------------------------------
 
 def revenue_gap_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -441,3 +445,7 @@ def reopened_consultations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assignee_backlog_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.assignee_backlog_by_day(layers(spark, tables_dir).extracts.consultations)
+
+
+def subscription_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retention.subscription_cohort_retention(layers(spark, tables_dir).staged_orders)

@@ -238,3 +238,22 @@ def business_hours_resolution_percentiles(staged_consultations: DataFrame) -> Da
                                     exact_percentiles(hours, [0.5, 0.9]).alias("_p")) \
         .select("resolved_counted", F.col("_p")[0].alias("median_business_hours"),
                 F.col("_p")[1].alias("p90_business_hours"))
+
+
+#: Three working days of nine hours, as the calendar limit is three days.
+BUSINESS_HOURS_LIMIT = 27
+
+
+def business_hours_sla_breach_rate(staged_consultations: DataFrame, limit_hours: int = BUSINESS_HOURS_LIMIT) -> DataFrame:
+    """Share of resolved consultations that took more than ``limit_hours`` business hours.
+
+    A resolved consultation without a resolution time counts as resolved, not as breached.
+    """
+    start, end = F.col("consultation_timestamp"), F.col("resolution_timestamp")
+    resolved = R.is_resolved(F.col("current_status"))
+    hours = F.when(resolved & start.isNotNull() & end.isNotNull(), B.business_hours_between(start, end))
+    return staged_consultations.agg(
+        F.lit(limit_hours).cast("long").alias("business_hours_limit"),
+        count_true(hours > limit_hours).alias("breached_consultations"),
+        count_true(resolved).alias("resolved_consultations"),
+    ).withColumn("breach_rate", ratio(F.col("breached_consultations"), F.col("resolved_consultations")))
