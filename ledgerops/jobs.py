@@ -449,3 +449,8 @@ def assignee_backlog_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def subscription_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retention.subscription_cohort_retention(layers(spark, tables_dir).staged_orders)
+
+
+def kpis_by_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = layers(spark, tables_dir)
+    return scorecard.kpis_by_dimension(m.enriched_orders, m.consultations_per_order, ops_consultation_mart(spark, tables_dir))

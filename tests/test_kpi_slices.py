@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
+
+from ledgerops import jobs
 from ledgerops.plans import ops_kpis, order_kpis
+from tests.conftest import data_dir
 
 
 def test_order_kpis_by_product(spark):
@@ -25,3 +29,17 @@ def test_consultation_kpis_by_assignee(spark):
     assert breaches == {"a": 0.5, "b": None}
     medians = {r.assignee: r.median_hours for r in ops_kpis.resolution_time_percentiles(cases, ["assignee"]).collect()}
     assert medians == {"a": 30.0, "b": None}
+
+
+def test_slices_of_all_kpis_agree_with_the_scorecard(spark):
+    tables = data_dir("sf0.001")
+    rows = jobs.kpis_by_dimension(spark, tables).collect()
+    found = {(r.kpi, r.dimension, r.dimension_value): r.kpi_value for r in rows}
+    assert len(found) == len(rows)
+    total = jobs.ops_kpi_scorecard(spark, tables).first().asDict()
+    assert {kpi: found[kpi, "all", None] for kpi in total} == pytest.approx(total)
+    by_product = order_kpis.order_completion_rate(jobs.enriched_orders(spark, tables), ["product_name"]).collect()
+    assert {r.product_name: r.completion_rate for r in by_product} == {
+        value: rate for (kpi, dimension, value), rate in found.items() if (kpi, dimension) == ("completion_rate", "product_name")}
+    stages = ops_kpis.ops_kpis_by_lifecycle_stage(jobs.enriched_consultations(spark, tables)).collect()
+    assert all(found["sla_breach_rate", "lifecycle_stage", r.lifecycle_stage] == r.sla_breach_rate for r in stages)
