@@ -9,8 +9,6 @@ from ledgerops.sources.tables import job_folder
 
 #: A word is a run of characters other than space, tab, \n, \v, \f and \r.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-GAP_PATTERN = r"[\x20\x09-\x0D]+"
-GAP_CHARACTERS = " \t\n\x0b\f\r"
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

@@ -149,7 +149,7 @@ def materialise_mix(mixed: DataFrame) -> DataFrame:
     its last and first words.
     """
     # Cut before each word; white space ahead of the first word would be a piece of its own.
-    pieces = (r"split(trim(leading ' \t\n\u000B\f\r' from text), "
+    pieces = (r"split(trim(leading ' \t\n\u000B\u000C\r' from text), "
               r"'(?<=[\\x20\\x09-\\x0D])(?=[^\\x20\\x09-\\x0D])')")
     part = mixed.where("taken_words > 0 and taken_words < size").withColumn("mix_pieces", F.expr(pieces))
     first = "least(taken_words, size - taken_from)"

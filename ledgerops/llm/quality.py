@@ -40,7 +40,7 @@ _HALF_VARIANCE = 0.42
 #: Words in repeated windows: windows as hashes with their positions, sorted so that equal ones
 #: are neighbours; then each repeated window adds the words that the one before it did not cover.
 _MEASURE = r"""
-transform(array(split(trim(both ' \t\n\u000B\f\r' from text), '[\\x20\\x09-\\x0D]+')), words -> named_struct(
+transform(array(split(trim(both ' \t\n\u000B\u000C\r' from text), '[\\x20\\x09-\\x0D]+')), words -> named_struct(
   'n_words', if(words[0] = '' and size(words) = 1, 0, size(words)),
   'word_chars', char_length(array_join(words, '')),
   'n_repeat_words', if(size(words) < 4, 0,

@@ -32,7 +32,8 @@ def texts():
     found = [sentence(draw, draw.randrange(60, 200)) for _ in range(40)]
     base = found[0].split()
     found += [" ".join(base[:-k]) for k in range(1, 12)]  # a chain of near copies
-    return [*found, found[3], found[3].upper(), None, "", "one two", "One  two", " \n", "x" * 300_000, "a  b\n\n\n c\t", "é ́x \x1c!"]
+    return [*found, found[3], found[3].upper(), None, "", "one two", "One  two", " \n", "x" * 300_000, "a  b\n\n\n c\t", "é ́x \x1c!",
+            "from one end of", "\fforty\vtwo rff\f"]
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +61,10 @@ def test_mix_takes_each_sources_target_and_text_parts_add_up(docs, texts):
         own = [r for r in rows if r.source == source]
         assert abs(sum(r.taken for r in own) - own[0].target) <= 4
     assert abs(sum({r.source: r.target for r in rows}.values()) - sum(r.size for r in rows)) < 1e-6
-    assert sum(count(r.text) for r in mixing.materialise_mix(mixed).collect()) == sum(r.taken for r in rows)
+    parts = mixing.materialise_mix(mixed).collect()
+    assert sum(count(r.text) for r in parts) == sum(r.taken for r in rows)
+    known = {word for t in texts for word in re.findall(r"[^\x20\x09-\x0D]+", t or "")}
+    assert all(known.issuperset(re.findall(r"[^\x20\x09-\x0D]+", r.text)) for r in parts)
     assert {(r.doc_id, r.taken) for r in rows} == {(r.doc_id, r.taken) for r in mixing.plan_mix(mixing.sized(docs), block_words=4).collect()}
 
 
