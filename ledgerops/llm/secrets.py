@@ -25,10 +25,10 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEX_RUN = re.compile(r"[0-9a-f]{24,}")
 MIN_ASSIGNED, MIN_ACCESS = 6, 20
 
-#: A credential word, what may link it to its value, and the value.
+#: A credential word; ahead of it what may link it to its value, and the value, which may be a credential word of its own.
 CONTEXT = re.compile(
-    r"""\b(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_ -]?key|credentials?|private[_ -]?key|auth|bearer|login)["']?"""
-    r"""(?:\x20*(?:[:=]|=>|->)\x20*|\x20+is:?\x20+|\x20+)["'`]?([^\s"'`<>,;]{8,})""", re.IGNORECASE | re.ASCII)
+    r"""\b(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_ -]?key|credentials?|private[_ -]?key|auth|bearer|login)(?=["']?"""
+    r"""(?:\x20*(?:[:=]|=>|->)\x20*|\x20+is:?\x20+|\x20+)["'`]?([^\s"'`<>,;]{8,}))""", re.IGNORECASE | re.ASCII)
 
 #: Every match of ASSIGNMENT or CONTEXT has one of these in lower case.
 _CREDENTIAL_WORDS = ("pass", "pwd", "secret", "token", "api", "credential", "private", "auth", "bearer", "login")
@@ -124,6 +124,8 @@ def find_secrets(text: str, min_guesses: float = MIN_GUESSES_LOG10) -> list[tupl
     more, at = [], 0
     for m in CONTEXT.finditer(text):
         start, end = m.span(1)
+        if more and start < more[-1][2]:  # part of a secret, as in auth:pwd=...
+            continue
         while at < len(found) and found[at][2] <= start:
             at += 1
         covered = any(s[1] < end and start < s[2] for s in found[max(0, at - 2) : at + 3])

@@ -88,6 +88,13 @@ def test_secrets():
     assert secrets.guess_cost("") == 0
 
 
+@pytest.mark.parametrize("text", ["login password is {}", "secret passphrase: {}", "login credentials: {}", "auth login bearer {}"])
+def test_value_behind_several_credential_words(text):
+    value = "kX9mQ2vLp77"  # made up for this test
+    start = text.index("{")
+    assert secrets.find_secrets(text.format(value)) == [("guess", start, start + len(value))]
+
+
 def test_redaction_leaves_other_columns(spark):
     row = spark.createDataFrame([(1, "token=abcdef123 rest"), (2, None)], "doc_id long, text string")
     assert [tuple(r) for r in secrets.redact_secrets(row).orderBy("doc_id").collect()] == [(1, "[ASSIGN] rest"), (2, None)]
