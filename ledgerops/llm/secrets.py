@@ -32,8 +32,12 @@ CONTEXT = re.compile(
 
 #: Every match of ASSIGNMENT or CONTEXT has one of these in lower case.
 _CREDENTIAL_WORDS = ("pass", "pwd", "secret", "token", "api", "credential", "private", "auth", "bearer", "login")
-#: A value without a digit or an inner capital is taken for prose.
+#: A value with a digit or an inner capital is no prose.
 _MIXED = re.compile(r"\d|[a-z][A-Z]")
+#: Prose joins at most this many words of four or more letters without a space; passphrases join more.
+_PROSE_WORDS = 3
+#: Begin web addresses, which often follow "login".
+_ADDRESS_WORDS = frozenset(("http", "https", "www"))
 
 #: Values that take at least 10^this many guesses are secrets.
 MIN_GUESSES_LOG10 = 10.0
@@ -69,6 +73,24 @@ def _pronounceable(run: str) -> bool:
     return len(run) >= 3 and any(c in _VOWELS for c in run.lower())
 
 
+def _prose(value: str) -> bool:
+    """Whether a value is a few dictionary words, as in "token well-known".
+
+    Scripts other than Latin are taken for words: their vowels are not known
+    here, and some write whole sentences without a space.
+    """
+    if _MIXED.search(value):
+        return False
+    runs, long = re.findall(r"[^\W\d_]+", value.lower()), 0
+    for run in runs:
+        if run[0] > "\u024f":
+            continue
+        if not (run in _ADDRESS_WORDS or run in _RANKS or _pronounceable(run) or len(run) < 3 and any(c in _VOWELS for c in run)):
+            return False
+        long += len(run) > 3
+    return bool(runs) and long <= _PROSE_WORDS
+
+
 def _runs(low: str) -> Iterator[tuple[int, int]]:
     """Stretches of three or more characters that repeat one or walk over neighbouring keys or letters."""
     start, kind = 0, None
@@ -130,7 +152,7 @@ def find_secrets(text: str, min_guesses: float = MIN_GUESSES_LOG10) -> list[tupl
             at += 1
         covered = any(s[1] < end and start < s[2] for s in found[max(0, at - 2) : at + 3])
         value = m[1].rstrip(".!?:)")
-        if not covered and _MIXED.search(value) and guess_cost(value) >= min_guesses:
+        if not covered and guess_cost(value) >= min_guesses and not _prose(value):
             more.append(("guess", start, start + len(value)))
     return sorted(found + more, key=lambda s: (s[1], KINDS.index(s[0]))) if more else found
 

@@ -95,6 +95,15 @@ def test_value_behind_several_credential_words(text):
     assert secrets.find_secrets(text.format(value)) == [("guess", start, start + len(value))]
 
 
+def test_secrets_without_digits_but_no_prose():
+    # All values are made up for this test.
+    for text, value in (("pwd=kqzxvwjrtplm", "kqzxvwjrtplm"), ("auth: KQZXVWJRTPLM", "KQZXVWJRTPLM"), ("pwd=!$%&/()=?*#+", "!$%&/()=?*#+"),
+                        ("passphrase: correct-horse-battery-staple", "correct-horse-battery-staple")):
+        assert [text[start:end] for _, start, end in secrets.find_secrets(text)] == [value]
+    for text in ("secret management", "a token well-known to all", "auth state-of-the-art", "login: https://www.example.com/signin", "login пожалуйста", "token 是一种用于身份验证的数据"):
+        assert secrets.find_secrets(text) == []
+
+
 def test_redaction_leaves_other_columns(spark):
     row = spark.createDataFrame([(1, "token=abcdef123 rest"), (2, None)], "doc_id long, text string")
     assert [tuple(r) for r in secrets.redact_secrets(row).orderBy("doc_id").collect()] == [(1, "[ASSIGN] rest"), (2, None)]
