@@ -38,16 +38,33 @@ def _arrays(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
             for name, column in zip(batch.schema.names, batch.columns)}
 
 
+def _even(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch where the lists of a column change their length."""
+    change = np.zeros(max(len(batch) - 1, 0), bool)
+    for column in batch.columns:
+        if pa.types.is_list(column.type):
+            change |= np.diff(column.offsets.to_numpy(), 2) != 0
+    cuts = [0, *(np.flatnonzero(change) + 1).tolist(), len(batch)]
+    for start, end in zip(cuts, cuts[1:]):
+        if end > start:
+            yield batch.slice(start, end - start)
+
+
 def map_cells(members: DataFrame, compare: Callable[[dict[str, np.ndarray]], tuple[np.ndarray, ...] | None], schema: str) -> DataFrame:
-    """Call ``compare`` with the columns of one ``cell`` after the other; it returns columns of ``schema`` or None."""
+    """Call ``compare`` with the columns of one ``cell`` after the other; it returns columns of ``schema`` or None.
+
+    The lists of a column are equally long within a cell; cells may differ.
+    """
     names = [field.strip().split()[0] for field in schema.split(",")]
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: dict[str, np.ndarray] | None = None
-        for batch in batches:
-            if not len(batch):
-                continue
+        for batch in (part for whole in batches for part in _even(whole)):
             rows = _arrays(batch)
+            if rest is not None and any(rest[name].shape[1:] != values.shape[1:] for name, values in rows.items()):
+                if (last := compare(rest)) is not None:  # lists of another length are another cell's
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in last], names)
+                rest = None
             if rest is not None:
                 rows = {name: np.concatenate([rest[name], values]) for name, values in rows.items()}
             cells = rows["cell"]

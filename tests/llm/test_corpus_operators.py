@@ -185,6 +185,15 @@ def test_near_vectors_equal_brute_force(spark):
     assert [r.component_id for r in rows] == [*near.argmax(axis=1), 95, 96, 97, 98, 99]
 
 
+def test_near_vectors_of_several_lengths(spark):
+    draw = np.random.default_rng(8)
+    vectors = [(draw.standard_normal(size) * np.ones((2, 1)) + 0.01 * draw.standard_normal((2, size))).tolist() for size in (8, 16, 24) * 20]
+    rows = [(2 * i + k, v) for i, pair in enumerate(vectors) for k, v in enumerate(pair)]
+    found = near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    linked = {r.vec_id: r.component_id for r in found if r.n_links}
+    assert linked.keys() == {i for i, _ in rows} and all(linked[i] == linked[i + 1] for i in range(0, len(rows), 2))
+
+
 def test_word_pieces_equal_going_back_after_each_piece():
     draw = random.Random(4)
     for _ in range(50):
