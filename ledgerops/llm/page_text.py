@@ -39,7 +39,7 @@ NOISE_WORDS = frozenset(
 MAIN_TAGS = frozenset(("article", "main"))
 
 _TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|title|noscript|template|textarea|svg|iframe|head(?=[\s>]))\b.*?(?:</\1\s*>|\Z)"""
+    r"""<!--.*?(?:-->|\Z)|<(script|style|title|noscript|template|textarea|svg|iframe)\b.*?(?:</\1\s*>|\Z)"""
     r"""|<(/?)([a-z][a-z0-9]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.IGNORECASE | re.DOTALL)
 #: A tag that the end of the page cuts off.
 _CUT_TAG = re.compile(r"<[a-z/!?][^<]*\Z", re.IGNORECASE)

@@ -243,3 +243,9 @@ def test_main_text_without_template_and_noise(spark):
     rows = [(i, "http://a.example.org/", page(i)) for i in range(8)] + [(90, None, None), (91, "x", ""), (92, "http://b.example.org", "a < b &lt; c")]
     found = {r.page_id: r.text for r in page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {i: f"Title {i}\nFirst & bold {i}\nSecond part" for i in range(8)} | {90: "", 91: "", 92: "a < b < c"}
+
+
+def test_main_text_of_a_page_that_leaves_out_the_end_of_its_head(spark):
+    html = "<html><head><meta charset=utf-8><title>Not this</title><style>p{}</style><body><p>The article"
+    row = page_text.extract_main_text(spark.createDataFrame([(1, "http://a.example.org/", html)], "page_id long, url string, html string")).first()
+    assert row.text == "The article"
