@@ -6,18 +6,19 @@ variable-order Markov models over characters, one of accepted and one of
 rejected URLs: the log-likelihood difference per character is compared with a
 threshold calibrated on the same labelled URLs.
 
-Everything that touches rows is built-in expressions. The alphabet has 40
-symbols and a context at most two characters, so a model is a table of 64,000
-numbers whatever the number of URLs.
+Everything is built-in expressions. Contexts of up to five characters are
+counted over all URLs, so the models grow with what the URLs hold. Long contexts
+would remember a URL together with its label; therefore the URLs are dealt into
+two halves, and each is scored by what the other half holds.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerops.llm.common import join_groups, stored
+
 #: (verdict, host, path prefix)
 RULES = (
     ("block", "net", "/"),
@@ -32,8 +33,12 @@ SEED_TERMS = ("casino", "pills", "bets", "spam", "viagra", "porn")
 ALPHABET = "abcdefghijklmnopqrstuvwxyz0/.-_?=&#%:*^$"
 _N = len(ALPHABET)
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Characters that the longest context holds.
+CONTEXT = 5
 #: Weight of the shorter context's estimate, in observations.
 _BACKOFF = 2.0
+#: Log-likelihoods are added as whole numbers of this many per unit, so that their order does not matter.
+_UNITS = 1_000_000
 #: Steps per unit in which scores are counted for the calibration.
 _STEPS = 100
 
@@ -59,37 +64,48 @@ def matching_rule(host: Column, path: Column, rules=RULES) -> tuple[Column, Colu
 
 
 def _symbols(url: Column) -> Column:
-    """The URL without its scheme as numbers of ALPHABET, two starts ahead and an end behind."""
+    """The URL without its scheme as numbers of ALPHABET, CONTEXT starts ahead and an end behind."""
     plain = F.translate(F.regexp_replace(F.coalesce(url, F.lit("")), r"^[^/?#]*://", ""), _UPPER + "123456789", _LOWER + "0" * 9)
     plain = F.regexp_replace(plain, r"[^a-z0/.\-_?=&#%:]", "*")
-    return F.transform(F.split(F.concat(F.lit("^^"), plain, F.lit("$")), ""),
+    return F.transform(F.split(F.concat(F.lit("^" * CONTEXT), plain, F.lit("$")), ""),
                        lambda c: F.instr(F.lit(ALPHABET), c) - 1)
 
 
-def _trigrams(symbols: Column) -> Column:
-    """Number of each three neighbouring symbols."""
-    here = lambda s: F.transform(F.sequence(F.lit(2), F.size(s) - 1), lambda i: (F.get(s, i - 2) * _N + F.get(s, i - 1)) * _N + F.get(s, i))
-    return F.get(F.transform(F.array(symbols), here), F.lit(0))  # so that the symbols are worked out once
+def _grams(symbols: Column) -> Column:
+    """Each symbol with the CONTEXT ones before it as one number, whose last digit to the base _N is the symbol."""
+    def at(s: Column, i: Column) -> Column:
+        gram = F.get(s, i - CONTEXT).cast("long")
+        for back in range(CONTEXT - 1, -1, -1):
+            gram = gram * _N + F.get(s, i - back)
+        return gram
 
+    here = lambda s: F.transform(F.sequence(F.lit(CONTEXT), F.size(s) - 1), lambda i: at(s, i))
+    return F.get(F.transform(F.array(symbols), here), F.lit(0))  # so that the symbols are worked out once
 
-def _log_probabilities(counts: dict[int, int]) -> list[float]:
-    """log P(c | a, b) for each trigram; an order's estimate leans on the next shorter context's."""
-    single, pair, context1, context2 = [0] * _N, [0] * _N**2, [0] * _N, [0] * _N**2
-    for gram, n in counts.items():
-        single[gram % _N] += n
-        pair[gram % _N**2] += n
-        context1[gram // _N % _N] += n
-        context2[gram // _N] += n
-    total = sum(single)
-    order0 = [(n + 1) / (total + _N) for n in single]
-    order1 = [(pair[i] + _BACKOFF * order0[i % _N]) / (context1[i // _N] + _BACKOFF) for i in range(_N**2)]
-    return [math.log((counts.get(i, 0) + _BACKOFF * order1[i % _N**2]) / (context2[i // _N] + _BACKOFF)) for i in range(_N**3)]
 
+def _gram_weights(grams: DataFrame) -> DataFrame:
+    """log P(c | context, accepted) - log P(c | context, rejected) of each ``gram``, as ``weights`` for either half.
 
-def _score(trigrams: Column, ratio: list[float]) -> Column:
-    """Log-likelihood difference per character, above 0 if the URL looks accepted."""
-    table = F.split(F.lit(",".join(f"{x:.5g}" for x in ratio)), ",").cast("array<double>")
-    return F.aggregate(trigrams, F.lit(0.0), lambda total, gram: total + F.get(table, gram)) / F.size(trigrams)
+    ``grams`` has ``gram``, ``half``, ``accepted`` and ``n``. An estimate leans on
+    the next shorter context's, down to single characters.
+    """
+    models = {f"{label}{half}": (F.col("accepted") == (label == "accepted")) & (F.col("half") != half)
+              for half in (0, 1) for label in ("accepted", "rejected")}
+    counts = stored(grams.groupBy("gram").agg(*[F.sum(F.when(own, F.col("n")).otherwise(0)).alias(m) for m, own in models.items()]), "url_grams")
+    shorter = None
+    for length in range(1, CONTEXT + 2):
+        level = counts.groupBy((F.col("gram") % _N**length).alias("gram")).agg(*[F.sum(m).alias(m) for m in models])
+        context = Window.partitionBy(F.expr(f"gram div {_N}"))  # _N rows at most
+        level = level.withColumns({f"all_{m}": F.sum(m).over(context) for m in models})
+        if shorter is None:
+            estimate = {f"p_{m}": (F.col(m) + 1) / (F.col(f"all_{m}") + _N) for m in models}
+        else:
+            level = level.join(shorter, F.col("gram") % _N ** (length - 1) == F.col("end"))
+            estimate = {f"p_{m}": (F.col(m) + _BACKOFF * F.col(f"q_{m}")) / (F.col(f"all_{m}") + _BACKOFF) for m in models}
+        level = level.select("gram", *[p.alias(name) for name, p in estimate.items()])
+        shorter = level.select(F.col("gram").alias("end"), *[F.col(f"p_{m}").alias(f"q_{m}") for m in models])
+    ratio = [F.round(F.log(F.col(f"p_accepted{half}") / F.col(f"p_rejected{half}")) * _UNITS).cast("long") for half in (0, 1)]
+    return stored(level.select("gram", F.array(*ratio).alias("weights")), "url_gram_weights")
 
 
 def _threshold(accepted: dict[int, int], rejected: dict[int, int]) -> float:
@@ -121,20 +137,22 @@ def filter_urls(pages: DataFrame, rules=RULES, seed_terms=SEED_TERMS) -> DataFra
     judged = pages.withColumns({"host": host, "path": path}).withColumns({"rule": rule, "verdict": decided})
     seeded = F.col("host").rlike("|".join(seed_terms)) if seed_terms else F.lit(False)
     label = F.coalesce(F.col("verdict") == "allow", ~seeded)
-    examples = judged.select(label.alias("accepted"), _trigrams(_symbols(F.col("url"))).alias("grams"))
-
-    counts: dict[bool, dict[int, int]] = {True: {}, False: {}}
-    grams = examples.select("accepted", F.explode("grams").alias("gram"))
-    for accepted, gram, n in grams.groupBy("accepted", "gram").count().collect():  # 2 * 40^3 rows at most
-        counts[accepted][gram] = n
-    if not counts[True] or not counts[False]:
+    key = F.xxhash64(F.coalesce("url", F.lit("")))
+    urls = judged.groupBy(F.coalesce("url", F.lit("")).alias("url"), label.alias("accepted")).agg(F.count("*").alias("n"))
+    urls = stored(urls.select(key.alias("url_key"), F.pmod(key, F.lit(2)).cast("int").alias("half"), "accepted", "n",
+                              _grams(_symbols(F.col("url"))).alias("grams")), "url_examples")
+    if urls.select("accepted").distinct().count() < 2:
         return judged.withColumns({"verdict": F.coalesce("verdict", F.lit("allow")), "url_score": F.lit(0.0)})
-    ratio = [a - b for a, b in zip(_log_probabilities(counts[True]), _log_probabilities(counts[False]))]
+
+    grams = urls.select("url_key", "half", "accepted", "n", F.explode("grams").alias("gram"))
+    weighed = join_groups(grams, _gram_weights(grams), ["gram"])
+    score = F.sum(F.get("weights", F.col("half"))) / F.count("*") / _UNITS
+    scores = stored(weighed.groupBy("url_key", "accepted", "n").agg(score.alias("url_score")), "url_scores")
 
     steps: dict[bool, dict[int, int]] = {True: {}, False: {}}
-    scored = examples.select("accepted", F.round(_score(F.col("grams"), ratio) * _STEPS).cast("int").alias("step"))
-    for accepted, step, n in scored.groupBy("accepted", "step").count().collect():  # scores lie within 20 of 0
+    counted = scores.groupBy("accepted", F.round(F.col("url_score") * _STEPS).cast("int").alias("step")).agg(F.sum("n").alias("n"))
+    for accepted, step, n in counted.collect():  # scores lie within 40 of 0
         steps[accepted][step] = n
     least = _threshold(steps[True], steps[False])
-    judged = judged.withColumn("url_score", _score(_trigrams(_symbols(F.col("url"))), ratio))
+    judged = join_groups(judged.drop("url_score").withColumn("url_key", key), scores.select("url_key", "url_score"), ["url_key"]).drop("url_key")
     return judged.withColumn("verdict", F.coalesce("verdict", F.when(F.col("url_score") >= least, "allow").otherwise("block")))

@@ -121,6 +121,17 @@ def test_url_rules_and_scores(spark):
         ("x.org", "/fr/", "org/fr/"), ("c.example.com", "/de/", "example.com/de/"), ("a" * 13, "", None)]
 
 
+def test_url_scores_look_back_five_characters(spark):
+    # Both kinds of path hold the same runs of three characters; they differ in whether the ends of a part are equal.
+    draw = random.Random(3)
+    path = lambda equal: "/".join(a + "bcde" + (a if equal else {"x": "y", "y": "x"}[a]) for a in draw.choices("xy", k=12))
+    good = [f"http://a.example.org/{path(True)}" for _ in range(300)]
+    bad = [f"http://casino.example.org/{path(False)}" for _ in range(300)]
+    alike = [f"http://a.example.org/{path(False)}" for _ in range(10)]  # looks rejected, but no rule or term says so
+    rows = urls.filter_urls(spark.createDataFrame(list(enumerate(good + bad + alike)), "page_id long, url string"), rules=()).orderBy("page_id").collect()
+    assert min(r.url_score for r in rows[:300]) > max(r.url_score for r in rows[600:])
+
+
 def test_packed_ids_read_back_what_the_tokenizer_gives(spark, docs, scratch):
     from tokenizers import Tokenizer
 
