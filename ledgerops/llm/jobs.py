@@ -11,8 +11,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerops.llm import mixing, near_texts, near_vectors, packed_ids, packing, page_text, quality, secrets, urls, wordpiece
+from ledgerops.llm import fill_middle, mixing, near_texts, near_vectors, packed_ids, packing, page_text, quality, secrets, urls, wordpiece
 from ledgerops.sources.tables import job_folder
 
 #: Ends every document in token files and packed sequences.
@@ -83,3 +84,11 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     """Every document's place in training sequences of 4096 tokens."""
     docs = _table(spark, tables_dir, "documents", "doc_id", "text")
     return packing.pack_documents(docs, _tokenizer("word_bpe_49k.json", tokenizer_dir), END_ID)
+
+
+def middles_to_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are rearranged for filling in their middle, with digests of the output and of the text rebuilt from it."""
+    made = fill_middle.fill_in_middle(_table(spark, tables_dir, "documents", "doc_id", "text"))
+    restored = fill_middle.restored_text(F.col("output"), F.col("form"))
+    return made.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
