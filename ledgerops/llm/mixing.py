@@ -121,7 +121,11 @@ def plan_mix(docs: DataFrame, seed: int = 1, block_words: int = BLOCK_WORDS,
     blocks = apportion(votes, round(sum(targets) / block_words))
     quotas, draw = [], np.random.default_rng(seed)
     for (source, shard, width), count in zip(shards, blocks.tolist()):
-        words = min(count, max_passes * width // block_words) * block_words
+        size, target = of_source[source]
+        if size <= shard_words:  # the source is one shard: its last block is as long as its target asks for
+            words = min(round(target), max_passes * width)
+        else:
+            words = min(count, max_passes * width // block_words) * block_words
         start = int(draw.integers(0, width // block_words + 1)) * block_words
         quotas.append((source, shard, width, words // max(1, width), start % max(1, width), words % max(1, width)))
     quotas = spark.createDataFrame(quotas, _SHARDS)
@@ -151,12 +155,12 @@ def materialise_mix(mixed: DataFrame) -> DataFrame:
     # Cut before each word; white space ahead of the first word would be a piece of its own.
     pieces = (r"split(trim(leading ' \t\n\u000B\u000C\r' from text), "
               r"'(?<=[\\x20\\x09-\\x0D])(?=[^\\x20\\x09-\\x0D])')")
-    part = mixed.where("taken_words > 0 and taken_words < size").withColumn("mix_pieces", F.expr(pieces))
     first = "least(taken_words, size - taken_from)"
-    part = part.withColumn("text", F.expr(
-        f"concat(array_join(slice(mix_pieces, cast(taken_from + 1 as int), cast({first} as int)), ''), "
-        f"if(taken_words > {first}, concat(' ', array_join(slice(mix_pieces, 1, cast(taken_words - {first} as int)), '')), ''))"))
-    whole = mixed.withColumn("mix_copies", F.expr("passes + if(taken_words = size and size > 0, 1, 0)"))
-    whole = whole.where("mix_copies > 0 and size > 0").withColumn(
-        "mix_copy", F.explode(F.expr("sequence(1, cast(mix_copies as int))")))
-    return whole.drop("mix_copies", "mix_copy").unionByName(part.drop("mix_pieces"))
+    part = (f"transform(array({pieces}), p -> concat(array_join(slice(p, cast(taken_from + 1 as int), cast({first} as int)), ''), "
+            f"if(taken_words > {first}, concat(' ', array_join(slice(p, 1, cast(taken_words - {first} as int)), '')), '')))[0]")
+    # Copy 0 is the part, the others are whole; all come from one reading of the planned rows.
+    copies = mixed.withColumns({"mix_whole": F.expr("cast(passes + if(taken_words = size, 1, 0) as int)"),
+                                "mix_part": F.expr("taken_words > 0 and taken_words < size")})
+    copies = copies.where("size > 0 and (mix_whole > 0 or mix_part)").withColumn(
+        "mix_copy", F.explode(F.expr("sequence(if(mix_part, 0, 1), mix_whole)")))
+    return copies.withColumn("text", F.expr(f"if(mix_copy = 0, {part}, text)")).select(*mixed.columns)

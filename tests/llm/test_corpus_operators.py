@@ -68,6 +68,13 @@ def test_mix_takes_each_sources_target_and_text_parts_add_up(docs, texts):
     assert {(r.doc_id, r.taken) for r in rows} == {(r.doc_id, r.taken) for r in mixing.plan_mix(mixing.sized(docs), block_words=4).collect()}
 
 
+def test_a_tiny_source_gets_its_target(spark):
+    rows = [(1, "a", "w " * 20), (2, "b", "w " * 30), (3, "c", "w " * 5_000), (4, "d", "w")]
+    mixed = mixing.plan_mix(mixing.sized(spark.createDataFrame(rows, "doc_id long, source string, text string"))).collect()
+    assert {r.source: r.taken for r in mixed if r.source != "c"} == {"a": 60, "b": 90, "d": 3}
+    assert sum(r.taken for r in mixed) == 5_051
+
+
 def test_apportionment_equals_handing_out_seats_singly():
     draw = np.random.default_rng(3)
     for _ in range(30):
