@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerops.plans import approx, controls, history, order_kpis, ops_kpis, retention, revenue_reports, scorecard
+from ledgerops.plans import approx, controls, history, ledger_history, order_kpis, ops_kpis, retention, revenue_reports, scorecard
 from ledgerops.plans.churn import churn_risk_from_contacts as churn_score
 from ledgerops.plans.layers import ModelLayers
 from ledgerops.plans.loading import load_extract
@@ -454,3 +454,16 @@ def subscription_cohort_retention(spark: SparkSession, tables_dir: str) -> DataF
 def kpis_by_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = layers(spark, tables_dir)
     return scorecard.kpis_by_dimension(m.enriched_orders, m.consultations_per_order, ops_consultation_mart(spark, tables_dir))
+
+
+def discrepancy_history(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Writes the history table, replacing the previous one, and returns it."""
+    m = layers(spark, tables_dir)
+    runs = ledger_history.discrepancy_history(m.extracts.order_ledger, m.extracts.invoice_events, m.rates)
+    return _replaced(spark, runs, "discrepancy_history", target)
+
+
+def month_end_gap_clearance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = layers(spark, tables_dir)
+    ledgers = m.extracts.order_ledger, m.extracts.invoice_events
+    return ledger_history.month_end_gap_clearance(*ledgers, m.rates, ledger_history.last_export_of(*ledgers))

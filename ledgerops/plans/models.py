@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,7 +48,7 @@ def staged_invoices(invoice_events: DataFrame) -> DataFrame:
     return stage_invoice_rows(invoice_event_rows(invoice_events))
 
 
-def stage_invoice_rows(rows: DataFrame) -> DataFrame:
+def stage_invoice_rows(rows: DataFrame, keep_version: bool = False) -> DataFrame:
     """The invoice staging projection applied to event rows as they are."""
     return rows.select(
         R.invoice_surrogate_key(F.col("order_id"), F.col("invoice_id"), F.col("invoice_status"),
@@ -60,6 +60,7 @@ def stage_invoice_rows(rows: DataFrame) -> DataFrame:
         F.col("refund_amount").alias("invoice_refund_amount"),
         "invoice_status",
         R.invoice_type(F.col("total_invoice_gross"), F.col("refund_amount")).alias("invoice_type"),
+        *(_version_column(rows) if keep_version else []),
     )
 
 
@@ -126,6 +127,7 @@ def enriched_invoices(staged: DataFrame, rates: Mapping[str, object]) -> DataFra
         R.month_start(revenue_date).alias("invoice_revenue_month"),
         (F.col("invoice_gross_amount") - F.col("invoice_refund_amount")).alias("invoice_net_revenue"),
         (gross_eur - refund_eur).cast(R.EUR_AMOUNT).alias("invoice_net_revenue_eur"),
+        *_version_column(staged),
     )
 
 
@@ -168,6 +170,11 @@ def invoice_groups(enriched: DataFrame) -> DataFrame:
 MIXED_CURRENCY = "MIXED"
 
 
+def order_grain_currency(least: Column, greatest: Column) -> Column:
+    """The currency of an order's events: the single one used, or 'MIXED'."""
+    return F.when(least.isNull(), R.null_string()).when(least == greatest, least).otherwise(F.lit(MIXED_CURRENCY))
+
+
 def order_grain_invoice_groups(enriched: DataFrame) -> DataFrame:
     """All events of one order netted into a single row.
 
@@ -179,8 +186,7 @@ def order_grain_invoice_groups(enriched: DataFrame) -> DataFrame:
     single = lo == hi
     return enriched.groupBy("order_id").agg(
         F.min("invoice_date").alias("invoice_date"),
-        F.when(lo.isNull(), R.null_string()).when(single, lo).otherwise(F.lit(MIXED_CURRENCY))
-         .alias("invoice_currency"),
+        order_grain_currency(lo, hi).alias("invoice_currency"),
         F.max("invoice_id").alias("invoice_id"),
         F.max("invoice_refund_date").alias("invoice_refund_date"),
         F.max("invoice_revenue_date").alias("invoice_revenue_date"),
