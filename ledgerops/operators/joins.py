@@ -22,20 +22,17 @@ def full_outer_on_key(one_side: DataFrame, many_side: DataFrame, key: str) -> Da
     return one_side.join(many_side, on=key, how="full")
 
 
-#: Join keys over which the facts of one key are spread.
-SPREAD = 8
-
-
 def attach_by_key(facts: DataFrame, per_key: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join a table with one row per key onto fact rows; by default every fact row stays.
 
-    The facts of one key, and those without a key, are dealt over ``SPREAD``
-    join keys by their content, and each row of ``per_key`` is repeated for
-    all of them: adaptive execution does not split a hot key when the other
-    side is an aggregate. When ``per_key`` is small, it is broadcast after
-    being measured and the facts are not shuffled at all. All columns of
-    ``facts`` are read to spread them, so select what is needed before.
+    Adaptive execution splits the facts of a hot key over several tasks, provided
+    that both sides are shuffled for this very join. The second join column sees to that where
+    ``per_key`` comes from an aggregation by the same key. For facts without a key it is a hash of
+    the row, which deals them over all tasks. When ``per_key`` is small, it is
+    broadcast after being measured and the facts are not shuffled at all. All
+    columns of ``facts`` are read for the hash, so select what is needed before.
     """
-    spread = F.pmod(F.xxhash64(*facts.columns), F.lit(SPREAD)).cast("int")
-    repeated = per_key.withColumn("_spread", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
-    return facts.withColumn("_spread", spread).join(repeated, on=[key, "_spread"], how=how).drop("_spread")
+    of_key = F.xxhash64(key)
+    dealt = F.when(F.col(key).isNull(), F.xxhash64(*facts.columns)).otherwise(of_key)
+    return facts.withColumn("_dealt", dealt).join(per_key.withColumn("_dealt", of_key), on=[key, "_dealt"], how=how) \
+        .drop("_dealt")

@@ -61,4 +61,4 @@ def test_hot_orders_are_spread_in_joins(spark, name):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     joins = [line for line in plan.splitlines() if "SortMergeJoin" in line]
-    assert joins and all("_spread" in line for line in joins)
+    assert joins and all("_dealt" in line for line in joins)
