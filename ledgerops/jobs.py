@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerops.plans import approx, controls, history, ledger_history, order_kpis, ops_kpis, retention, revenue_reports, scorecard
+from ledgerops.plans import approx, controls, history, journeys, ledger_history, order_kpis, ops_kpis, retention, revenue_reports, scorecard
 from ledgerops.plans.churn import churn_risk_from_contacts as churn_score
 from ledgerops.plans.layers import ModelLayers
 from ledgerops.plans.loading import load_extract
@@ -22,7 +22,7 @@ from ledgerops.sources.batch_store import BatchStore
 from ledgerops.sources.extracts import (current_orders, invoice_event_rows, read_extract, read_extracts,
                                         table_path)
 from ledgerops.sources.schemas import VERSION_KEYS
-from ledgerops.sources.tables import job_folder, read_published, replace_tables
+from ledgerops.sources.tables import job_folder, read_published, replace_tables, stored
 from ledgerops.streaming import monitors
 from ledgerops.streaming.engine import table_glob
 
@@ -460,3 +460,12 @@ def month_end_gap_clearance(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = layers(spark, tables_dir)
     ledgers = m.extracts.order_ledger, m.extracts.invoice_events
     return ledger_history.month_end_gap_clearance(*ledgers, m.rates, ledger_history.last_export_of(*ledgers))
+
+
+def patient_journey_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    contacts = journeys.journey_contacts(layers(spark, tables_dir).enriched_consultations)
+    return journeys.patient_journey_funnel(stored(contacts, "journey_contacts"))
+
+
+def contact_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.contact_episodes(layers(spark, tables_dir).enriched_consultations)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -58,3 +58,26 @@ def percentiles(df: DataFrame, value: Column, probs: Sequence[float], where: Col
     return df.groupBy(*by).agg(F.count(values).alias("values_counted"),
                                exact_percentiles(values, probs).alias("_p")) \
         .select(*by, "values_counted", *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])
+
+
+def exact_medians(values: DataFrame, by: str, value: str, width: int) -> DataFrame:
+    """Per group, the exact ``median`` of a whole-number column; groups without values are left out.
+
+    Values are counted in bins of ``width``, and only those in the bins that hold
+    the middle are then counted one by one. So memory is bounded by the number
+    of bins and by ``width``, not by the number of distinct values.
+    """
+    rows = values.where(F.col(value).isNotNull() & F.col(by).isNotNull()) \
+        .select(by, F.col(value).cast("long").alias("value"), F.floor(F.col(value) / width).alias("bin"))
+    until = Window.partitionBy(by).orderBy("bin")
+    bins = rows.groupBy(by, "bin").agg(F.count(F.lit(1)).alias("n")).select(
+        by, "bin", (F.sum("n").over(until) - F.col("n")).alias("before"), F.sum("n").over(until).alias("reaches"),
+        F.sum("n").over(Window.partitionBy(by)).alias("total"))
+    # The middle ranks, counted from 0; they are the same one if the number of values is odd.
+    low, high = F.expr("(total - 1) div 2"), F.expr("total div 2")
+    middle = bins.where((F.col("before") <= high) & (F.col("reaches") > low)).drop("reaches")
+    counts = rows.join(middle, [by, "bin"]).groupBy(by, "value").agg(
+        F.count(F.lit(1)).alias("n"), F.min("before").alias("before"), F.min("total").alias("total"))
+    reaches = F.sum("n").over(Window.partitionBy(by).orderBy("value")) + F.min("before").over(Window.partitionBy(by))
+    at_middle = counts.withColumn("reaches", reaches).where((F.col("reaches") > low) & (F.col("reaches") - F.col("n") <= high))
+    return at_middle.groupBy(by).agg(((F.min("value") + F.max("value")) / 2).alias("median"))

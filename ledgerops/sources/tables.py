@@ -58,6 +58,16 @@ def job_folder(spark: SparkSession, job_name: str) -> str:
     return f"{shared_work_dir(spark)}/ledgerops/{job_name}/{new_run_id()}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` into a fresh folder under the shared work folder and read it back.
+
+    For results that one job reads several times: what follows starts from the stored rows.
+    """
+    path = job_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_counted(df: DataFrame, path: str, mode: str = "errorifexists",
                   partition_by: list[str] | None = None, **options) -> int:
     """Write ``df`` as Parquet and return its row count, measured during the write."""
