@@ -13,7 +13,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerops.plans import approx, controls, history, journeys, ledger_history, order_kpis, ops_kpis, retention, revenue_reports, scorecard
+from ledgerops.plans import (approx, controls, history, journeys, ledger_history, order_kpis, ops_kpis, refund_matching,
+                             retention, revenue_reports, scorecard)
 from ledgerops.plans.churn import churn_risk_from_contacts as churn_score
 from ledgerops.plans.layers import ModelLayers
 from ledgerops.plans.loading import load_extract
@@ -469,3 +470,10 @@ def patient_journey_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def contact_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return journeys.contact_episodes(layers(spark, tables_dir).enriched_consultations)
+
+
+def orphan_refund_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = layers(spark, tables_dir)
+    refunds = refund_matching.orphan_refunds(m.staged_invoices, m.staged_orders)
+    orders = refund_matching.unbooked_refunds(m.enriched_orders, m.staged_invoices)
+    return refund_matching.orphan_refund_matches(stored(refunds, "orphan_refunds"), stored(orders, "unbooked_refunds"))
