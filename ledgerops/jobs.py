@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerops.plans import (approx, controls, history, journeys, ledger_history, order_kpis, ops_kpis, refund_matching,
-                             retention, revenue_reports, scorecard)
+                             retention, revenue_reports, scorecard, service_levels)
 from ledgerops.plans.churn import churn_risk_from_contacts as churn_score
 from ledgerops.plans.layers import ModelLayers
 from ledgerops.plans.loading import load_extract
@@ -477,3 +477,9 @@ def orphan_refund_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     refunds = refund_matching.orphan_refunds(m.staged_invoices, m.staged_orders)
     orders = refund_matching.unbooked_refunds(m.enriched_orders, m.staged_invoices)
     return refund_matching.orphan_refund_matches(stored(refunds, "orphan_refunds"), stored(orders, "unbooked_refunds"))
+
+
+def service_levels_by_month_range(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Writes the daily summary, replacing the previous one, and answers every range of months from it."""
+    daily = service_levels.daily_service_levels(layers(spark, tables_dir).enriched_consultations)
+    return service_levels.service_levels_by_month_range(_replaced(spark, daily, "daily_service_levels", target))
