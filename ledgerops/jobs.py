@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerops.plans import (approx, controls, history, journeys, ledger_history, order_kpis, ops_kpis, refund_matching,
                              retention, revenue_reports, scorecard, service_levels)
 from ledgerops.plans.churn import churn_risk_from_contacts as churn_score
+from ledgerops.plans.incremental import ReconciliationStore
 from ledgerops.plans.layers import ModelLayers
 from ledgerops.plans.loading import load_extract
 from ledgerops.plans.refresh import refresh_models
@@ -483,3 +484,11 @@ def service_levels_by_month_range(spark: SparkSession, tables_dir: str, target:
     """Writes the daily summary, replacing the previous one, and answers every range of months from it."""
     daily = service_levels.daily_service_levels(layers(spark, tables_dir).enriched_consultations)
     return service_levels.service_levels_by_month_range(_replaced(spark, daily, "daily_service_levels", target))
+
+
+def incremental_reconciliation(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Applies the months that ``target`` does not hold yet to its mart and returns the log of all batches."""
+    m = layers(spark, tables_dir)
+    store = ReconciliationStore(spark, target or job_folder(spark, "incremental_reconciliation"), m.rates)
+    store.apply(m.extracts.order_ledger, m.extracts.invoice_events)
+    return store.log()
