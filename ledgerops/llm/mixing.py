@@ -29,6 +29,9 @@ MAX_SHARDS = 100_000
 MAX_PASSES = 3
 WEIGHT_CYCLE = (1, 2, 3)
 
+#: Tables of figures per source or shard are sent to every task up to this many rows (some 10 MB), and joined by key beyond.
+BROADCAST_ROWS = 100_000
+
 _SOURCES = "mix_source string, source_size long, target double, mix_shards int"
 _SHARDS = "quota_source string, quota_shard int, mix_width long, mix_passes int, mix_from long, mix_rest long"
 
@@ -77,6 +80,12 @@ def apportion(votes: np.ndarray, seats: int) -> np.ndarray:
     return result
 
 
+def _figures(spark, rows: list[tuple], schema: str) -> DataFrame:
+    """A small table, marked to be sent to every task if its counted rows are few; then texts needn't be shuffled to meet it."""
+    table = spark.createDataFrame(rows, schema)
+    return F.broadcast(table) if len(rows) <= BROADCAST_ROWS else table
+
+
 def sized(docs: DataFrame, seed: int = 1) -> DataFrame:
     """Add ``size`` (words of ``text``; 0 if NULL) and ``mix_order``, a seeded random order."""
     return docs.withColumns({
@@ -109,8 +118,7 @@ def plan_mix(docs: DataFrame, seed: int = 1, block_words: int = BLOCK_WORDS,
     sizes = [found[s] for s in names]
     targets = share_out(sizes, [weight_cycle[i % len(weight_cycle)] for i in range(len(names))], max_passes)
     shard_words = max(SHARD_WORDS, sum(sizes) // MAX_SHARDS)
-    sources = spark.createDataFrame(
-        [(s, n, t, math.ceil(n / shard_words) or 1) for s, n, t in zip(names, sizes, targets)], _SOURCES)
+    sources = _figures(spark, [(s, n, t, math.ceil(n / shard_words) or 1) for s, n, t in zip(names, sizes, targets)], _SOURCES)
     placed = (rows.join(sources, rows["source"].eqNullSafe(sources["mix_source"]))
               .withColumn("mix_shard", F.expr("cast(pmod(mix_order, mix_shards) as int)")))
 
@@ -128,7 +136,7 @@ def plan_mix(docs: DataFrame, seed: int = 1, block_words: int = BLOCK_WORDS,
             words = min(count, max_passes * width // block_words) * block_words
         start = int(draw.integers(0, width // block_words + 1)) * block_words
         quotas.append((source, shard, width, words // max(1, width), start % max(1, width), words % max(1, width)))
-    quotas = spark.createDataFrame(quotas, _SHARDS)
+    quotas = _figures(spark, quotas, _SHARDS)
 
     ring = "partition by source, mix_shard order by mix_order, size rows between unbounded preceding and current row"
     placed = placed.withColumn("mix_at", F.expr(f"sum(size) over ({ring}) - size"))
