@@ -3,15 +3,15 @@
 Layout under the store folder::
 
     inbox/<run_id>/                  what a run found new, as daily batches, clustered by date
-    commits/<run_id>.json            which of a run's batches are applied
+    commits/<run_id>.<date>          a mark for each applied batch of a run
     snapshots/<run_id>/              compacted table as of a commit
     snapshot_commits/<run_id>.json   which snapshot is newest, and which batches it holds
 
 A run stages only rows that the stored table does not hold yet: versions newer
 than the stored one of their key, or events never seen. So rows that arrive
 late for a day already applied still count, and delivering an extract again
-changes nothing. Batches are applied in date order by an atomic record, once all
-of them are staged; after a stop at any point the next run finds the rest.
+changes nothing. Once a run's batches are staged, they are committed one by one in
+date order; after a stop at any point the next run goes on behind the last commit.
 
 The stored table is the newest snapshot merged with what runs applied since. A
 new snapshot is written when enough runs have gathered, which bounds what
@@ -45,7 +45,11 @@ class BatchStore:
 
     def commits(self) -> list[dict]:
         """One record per run that applied batches: ``path`` of its rows and their ``dates``."""
-        return self._log.read("commits")
+        dates: dict[str, list[str]] = {}
+        for name in self._log.marks("commits"):
+            run_id, day = name.rsplit(".", 1)
+            dates.setdefault(run_id, []).append(day)
+        return [{"path": f"{self.root}/inbox/{run_id}", "dates": sorted(days)} for run_id, days in sorted(dates.items())]
 
     def committed_dates(self) -> set[_dt.date]:
         return {_dt.date.fromisoformat(day) for record in self.commits() for day in record["dates"]}
@@ -91,8 +95,9 @@ class BatchStore:
         return inbox, sorted(r[0] for r in days)
 
     def apply_batches(self, inbox: str, days: list[_dt.date]) -> None:
-        """Commit the staged batches of these days."""
-        self._log.write("commits", f"{inbox.rsplit('/', 1)[-1]}.json", {"path": inbox, "dates": [d.isoformat() for d in days]})
+        """Commit the staged batches of these days, one after the other."""
+        for day in days:
+            self._log.mark("commits", f"{inbox.rsplit('/', 1)[-1]}.{day}")
 
     def apply(self, rows: DataFrame, stop_after: int | None = None) -> int:
         """Apply what ``rows`` holds beyond the stored table, day by day.

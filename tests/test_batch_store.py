@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from ledgerops.sources.batch_store import BatchStore
 from ledgerops.sources.extracts import (current_consultations, current_orders, invoice_event_rows,
                                         read_extract, table_path)
@@ -36,6 +38,27 @@ def test_orders_resume_after_stop_and_reapply(spark, scratch):
     assert_same_rows(store.current().collect(), current_orders(rows).collect(), "after re-apply")
 
 
+def test_a_run_that_dies_between_commits(spark, scratch, monkeypatch):
+    rows = _read(spark, "order_ledger")
+    store = BatchStore(spark, f"{scratch}/orders", "order_id")
+    mark, left = store._log.mark, iter(range(40))
+
+    def dying(folder, name):
+        if next(left, None) is None:
+            raise KeyboardInterrupt
+        mark(folder, name)
+
+    monkeypatch.setattr(store._log, "mark", dying)
+    with pytest.raises(KeyboardInterrupt):
+        store.apply(rows)
+    resumed = BatchStore(spark, f"{scratch}/orders", "order_id")
+    applied = resumed.committed_dates()
+    assert len(applied) == 40
+    resumed.apply(rows)
+    assert min(resumed.committed_dates() - applied) > max(applied)
+    assert_same_rows(resumed.current().collect(), current_orders(rows).collect(), "after the second run")
+
+
 def test_consultations_merge(spark, scratch):
     rows = _read(spark, "consultations")
     store = BatchStore(spark, f"{scratch}/consultations", "consultation_id", compact_runs=2)
