@@ -28,7 +28,7 @@ class _Words(dict):
 
 
 class TextEncoder:
-    """Gives the ids that ``Tokenizer.encode`` gives without special tokens.
+    """Gives the ids that ``Tokenizer.encode`` gives without adding special tokens.
 
     A text is cut before the last space or line break ahead of each word; the
     pieces are encoded once and their ids joined. This holds for tokenizers
@@ -41,7 +41,7 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.words = _Words(self.tokenizer)
 
     def encode(self, text: str | None, end_id: int) -> np.ndarray:
@@ -49,6 +49,8 @@ class TextEncoder:
         end = np.uint32(end_id).tobytes()
         if not text:
             return np.frombuffer(end, "<u4")
+        if any(name in text for name in self.special):  # white space ahead of these joins differently
+            return np.array([*self.tokenizer.encode(text, add_special_tokens=False).ids, end_id], "<u4")
         if "\0" in text or text[-1].isspace() or _LONG_GAP.search(text):
             pieces = _CUT.split(text)
         else:
