@@ -1,18 +1,20 @@
 """Main text of web pages by wrapper induction.
 
 Every page becomes a small tree: block elements with their tag and class,
-where neighbours of one kind (paragraphs, list items) share a node. The most
-frequent tree of a host is its wrapper, and simple tree matching aligns every
-other tree of the host with it. A place of the wrapper whose text is the same
-on pages with different articles is template; places that vary are content,
-unless markup says that they are menus, adverts, comments and the like.
+where siblings of one kind (paragraphs, list items) share a node. Pages of a
+host that keep their text in the same kind of place have one layout. The most
+frequent tree of a layout is its wrapper, and simple tree matching aligns every
+other tree of the layout with it. A text that most articles repeat in one place
+of the wrapper is template; what varies is content, unless markup says that it
+is a menu, an advert, a comment and the like.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 from html import unescape
 
 import pandas as pd
@@ -23,39 +25,97 @@ from pyspark.sql import types as T
 from ledgerops.llm.common import join_groups, stored
 from ledgerops.llm.urls import url_host
 
-#: A place is template if one text fills it on this share of a host's different articles, of which there must be some.
-TEMPLATE_SHARE, MIN_ARTICLES = 0.8, 5
+#: A text is template if this share of a layout's different articles, and one more, have it in one place.
+TEMPLATE_SHARE = 0.75
+#: Marked articles with a smaller share of a page's text are teasers beside an article without a mark.
+TEASER_SHARE = 0.1
 
 #: Elements that start a block of text.
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
+#: Elements that hold the other blocks of an article.
+_CONTAINERS = frozenset("article body center div form main section table tbody td tr".split())
 #: Elements whose text is never part of an article, and words in class or id that say the same.
-NOISE_TAGS = frozenset("aside button dialog fieldset footer form header menu nav select".split())
+NOISE_TAGS = frozenset("aside button dialog fieldset footer menu nav select".split())
 NOISE_WORDS = frozenset(
-    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
-    "footer form header login masthead menu modal nav navbar navigation newsletter notice popup promo related replies "
-    "respond search share sharing sidebar signup social sponsor sponsored subscribe widget".split())
-MAIN_TAGS = frozenset(("article", "main"))
-
-_TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|title|noscript|template|textarea|svg|iframe)\b.*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-z][a-z0-9]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.IGNORECASE | re.DOTALL)
+    "ad ads advert advertisement advertising comment comments consent cookie cookies disqus newsletter popup promo replies "
+    "respond sponsor sponsored subscribe".split())
+#: Words that also name the frame around a whole page; what they name is noise unless it holds the article. So are forms.
+FRAME_WORDS = frozenset(
+    "banner breadcrumb breadcrumbs card footer form header login masthead menu modal nav navbar navigation notice related "
+    "search share sharing sidebar signup social teaser widget".split())
+#: A name that begins with one of these tells what a page has or lacks, as in has-sidebar, or is an article's own header.
+_ABOUT = frozenset("article entry has hide is no post show story with without".split())
+
+#: Elements that are left out as a whole.
+_SKIPPED = {name: re.compile(rf"</{name}\b[^>]*>", re.IGNORECASE) for name in "script style title noscript template textarea svg iframe".split()}
+_MARKUP = re.compile(r"<(?:(/?)([a-z][a-z0-9]*)|!--|[!?/])", re.IGNORECASE)
+#: The rest of a tag; a > within quotes does not end it.
+_ATTRIBUTES = re.compile(r"""((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""")
 #: A tag that the end of the page cuts off.
 _CUT_TAG = re.compile(r"<[a-z/!?][^<]*\Z", re.IGNORECASE)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_NAMES = re.compile(r"""\b(?:class|id|role)\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 #: An element of the first kind ends when one of the second begins.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}}
 
 
+def _tags(html: str) -> Iterator[tuple[int, int, str, str, str]]:
+    """Start, end, slash, name and attributes of each piece of markup; the name is empty for comments and what is skipped.
+
+    Linear in the page's length: what was once searched for in vain is not searched for again.
+    """
+    at, quotes, unclosed = 0, True, set()
+    while found := _MARKUP.search(html, at):
+        start, at = found.span()
+        slash, name = found[1] or "", (found[2] or "").lower()
+        if found[0] == "<!--":
+            end = html.find("-->", start + 2)
+            at = end + 3 if end >= 0 else len(html)
+            yield start, at, "", "", ""
+            continue
+        rest = _ATTRIBUTES.match(html, at) if quotes and name else None
+        if rest:
+            attributes, at = rest[1], rest.end()
+        else:
+            quotes = quotes and not name  # a quote stays open: from here on quotes mean nothing
+            end = html.find(">", at)
+            if end < 0:
+                return
+            attributes, at = html[at:end], end + 1
+        if name in _SKIPPED and not slash and name not in unclosed and not attributes.endswith("/"):
+            if end := _SKIPPED[name].search(html, at):
+                at = end.end()
+            elif name in ("script", "style"):
+                at = len(html)
+            else:
+                unclosed.add(name)
+        yield start, at, slash, "" if name in _SKIPPED else name, attributes
+
+
+def _mark(tag: str, names: str) -> str:
+    """- noise, ~ noise unless it holds the article, ^ noise unless it is in or holds the article, + article, . neither."""
+    if tag in NOISE_TAGS:
+        return "-"
+    words = [] if tag == "body" else [word for name in names.split() if (parts := re.split(r"[^a-z]+", name))[0] not in _ABOUT for word in parts]
+    if not NOISE_WORDS.isdisjoint(words):
+        return "-"
+    if tag == "header":
+        return "^"
+    if tag == "form" or not FRAME_WORDS.isdisjoint(words):
+        return "~"
+    return "+" if tag in ("article", "main") or "main" in words else "."
+
+
 def parse_page(html: str) -> tuple[str, list[int], list[bool], list[str]]:
     """The page's tree and its blocks of text in order: node, whether all of it is link text, text.
 
     The tree is written as one line per node with the parent's number, a mark
-    (- noise, + article, . neither) and the element's tag and classes.
+    (see :func:`_mark`) and the element's tag and classes without their numbers.
     """
     lines, children = ["-1 . page"], [{}]
     open_: list[tuple[str, int]] = [("page", 0)]
+    depth: Counter[str] = Counter()
     nodes, linked, texts = [], [], []
     parts: list[str] = []
     in_link, plain, at = False, False, 0
@@ -69,99 +129,138 @@ def parse_page(html: str) -> tuple[str, list[int], list[bool], list[str]]:
         parts.clear()
         plain = in_link = False
 
-    for token in _TOKEN.finditer(html):
-        if token.start() > at:
-            parts.append(piece := html[at : token.start()])
+    for start, end, slash, tag, attributes in _tags(html):
+        if start > at:
+            parts.append(piece := html[at:start])
             plain = plain or not in_link and not piece.isspace()
-        at = token.end()
-        if not (tag := token[3]):
-            continue
-        tag = tag.lower()
+        at = end
         if tag == "a":
-            in_link = not token[2]
+            in_link = not slash
         elif tag == "br":
             parts.append(" ")
         elif tag not in BLOCKS and tag not in NOISE_TAGS:
             continue
-        elif token[2]:
-            for depth in range(len(open_) - 1, 0, -1):
-                if open_[depth][0] == tag:
-                    finish()
-                    del open_[depth:]
-                    break
+        elif slash:
+            if depth[tag]:
+                finish()
+                while (closed := open_.pop()[0]) != tag:
+                    depth[closed] -= 1
+                depth[tag] -= 1
         else:
             finish()
             if open_[-1][0] == "p" or tag in _ENDS.get(open_[-1][0], ()):
-                open_.pop()
+                depth[open_.pop()[0]] -= 1
             if tag == "hr":
                 continue
-            names = " ".join(a or b or c for a, b, c in _NAMES.findall(token[4])).lower() if token[4] else ""
-            words = set(re.split(r"[^a-z]+", names))
-            mark = "-" if tag in NOISE_TAGS or words & NOISE_WORDS else "+" if tag in MAIN_TAGS or "main" in words else "."
-            label = f"{mark} {tag}{'.' + '.'.join(names.split()) if names else ''}"
+            names = re.sub(r"\d+", "", " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower()) if attributes else ""
+            label = f"{_mark(tag, names)} {tag}{'.' + '.'.join(names.split()) if names else ''}"
             parent = open_[-1][1]
             if label not in children[parent]:
                 children[parent][label] = len(lines)
                 lines.append(f"{parent} {label}")
                 children.append({})
             open_.append((tag, children[parent][label]))
+            depth[tag] += 1
     parts.append(_CUT_TAG.sub("", html[at:]))
     plain = plain or not in_link and bool(parts[-1].strip())
     finish()
     return "\n".join(lines), nodes, linked, texts
 
 
-def _tree(shape: str) -> tuple[list[str], list[int], list[list[int]]]:
+def _tree(shape: str) -> tuple[list[str], list[int]]:
+    """Labels and parents; a parent comes before its children."""
     rows = [line.split(" ", 1) for line in shape.split("\n")]
-    parents, children = [int(parent) for parent, _ in rows], [[] for _ in rows]
-    for node, parent in enumerate(parents[1:], 1):
-        children[parent].append(node)
-    return [label for _, label in rows], parents, children
+    return [label for _, label in rows], [int(parent) for parent, _ in rows]
 
 
-@lru_cache(10_000)
 def align(shape: str, wrapper: str) -> list[int]:
     """Simple tree matching: for each node of ``shape`` its partner in ``wrapper``, or -1.
 
     Partners have equal labels and partnered parents, keep the order of
-    siblings, and are as many as possible.
+    siblings, and are as many as possible. Siblings differ in their labels, so
+    that a node has one possible partner and the best choice among siblings is
+    the heaviest rising sequence of partners.
     """
-    (labels, _, below), (others, _, others_below) = _tree(shape), _tree(wrapper)
-    partner = [-1] * len(labels)
-
-    @lru_cache(None)
-    def table(a: int, b: int) -> list[list[int]]:
-        best = [[0] * (len(others_below[b]) + 1) for _ in range(len(below[a]) + 1)]
-        for i, x in enumerate(below[a], 1):
-            for j, y in enumerate(others_below[b], 1):
-                both = best[i - 1][j - 1] + 1 + table(x, y)[-1][-1] if labels[x] == others[y] else 0
-                best[i][j] = max(best[i - 1][j], best[i][j - 1], both)
-        return best
-
-    waiting = [(0, 0)]
+    (labels, parents), (others, others_parents) = _tree(shape), _tree(wrapper)
+    places = {(parent, label): place for place, (parent, label) in enumerate(zip(others_parents, others))}
+    possible = [0] + [-1] * (len(labels) - 1)
+    below: list[list[int]] = [[] for _ in labels]
+    for node in range(1, len(labels)):
+        if (above := possible[parents[node]]) >= 0 and (place := places.get((above, labels[node]), -1)) >= 0:
+            possible[node] = place
+            below[parents[node]].append(node)
+
+    weight, chosen = [1] * len(labels), [[] for _ in labels]
+    for node in range(len(labels) - 1, -1, -1):  # children first
+        ends, totals, last, before = [], [], [], {}  # rising sequences by the place they end in; later ends weigh more
+        for child in below[node]:
+            at = bisect_left(ends, possible[child])
+            total = weight[child] + (totals[at - 1] if at else 0)
+            before[child] = last[at - 1] if at else None
+            stop = at
+            while stop < len(ends) and totals[stop] <= total:
+                stop += 1
+            ends[at:stop], totals[at:stop], last[at:stop] = [possible[child]], [total], [child]
+        child = last[-1] if last else None
+        weight[node] += totals[-1] if totals else 0
+        while child is not None:
+            chosen[node].append(child)
+            child = before[child]
+
+    partner, waiting = [-1] * len(labels), [0]
     while waiting:
-        a, b = waiting.pop()
-        partner[a] = b
-        best, i, j = table(a, b), len(below[a]), len(others_below[b])
-        while i and j:
-            if best[i][j] == best[i - 1][j]:
-                i -= 1
-            elif best[i][j] == best[i][j - 1]:
-                j -= 1
-            else:
-                i, j = i - 1, j - 1
-                waiting.append((below[a][i], others_below[b][j]))
+        node = waiting.pop()
+        partner[node] = possible[node]
+        waiting += chosen[node]
     return partner
 
 
-def content_nodes(shape: str) -> list[bool]:
-    """Which nodes may hold article text: inside an article if the page marks one, and in no noise."""
-    labels, parents, _ = _tree(shape)
-    noise, main = [False] * len(labels), [False] * len(labels)
-    for node, (label, parent) in enumerate(zip(labels, parents)):
-        noise[node] = label[0] == "-" or parent >= 0 and noise[parent]
-        main[node] = not noise[node] and (label[0] == "+" or parent >= 0 and main[parent])
-    return main if any(main) else [not n for n in noise]
+def _summed(parents: list[int], own: list[int]) -> list[int]:
+    """What each node and all below it hold together."""
+    total = own.copy()
+    for node in range(len(own) - 1, 0, -1):
+        total[parents[node]] += total[node]
+    return total
+
+
+def article_blocks(shape: str, nodes: list[int], linked: list[bool], texts: list[str]) -> tuple[list[int], str]:
+    """Which blocks may be article text, and the layout: the path to the element that holds most of them.
+
+    They lie inside an article if the page marks one, and in no noise. Without
+    a marked article, neighbouring blocks that are only links are menus.
+    """
+    labels, parents = _tree(shape)
+    size, noise, main = [0] * len(labels), [False] * len(labels), [False] * len(labels)
+    for node, text in zip(nodes, texts):
+        size[node] += len(text)
+    for node in range(1, len(labels)):
+        noise[node] = noise[parents[node]] or labels[node][0] == "-"
+        main[node] = not noise[node] and (main[parents[node]] or labels[node][0] == "+")
+    held = _summed(parents, [0 if n else s for s, n in zip(size, noise)])
+    marked = _summed(parents, [s if m else 0 for s, m in zip(size, main)])
+    for node in range(1, len(labels)):
+        parent, mark = parents[node], labels[node][0]
+        frame = mark == "~" or mark == "^" and not main[parent]
+        noise[node] = noise[node] or noise[parent] or frame and not (2 * held[node] > held[0] and marked[node] == marked[0])
+        main[node] = main[node] and not noise[node]
+
+    inside = sum(s for s, m in zip(size, main) if m)
+    if inside and inside >= TEASER_SHARE * sum(s for s, n in zip(size, noise) if not n):
+        kept = [i for i, node in enumerate(nodes) if main[node]]
+    else:
+        kept = [i for i, node in enumerate(nodes) if not noise[node]]
+        menu = [linked[i] and not re.match(r". h\d", labels[nodes[i]]) for i in kept]
+        kept = [i for k, i in enumerate(kept) if not (menu[k] and (k and menu[k - 1] or menu[k + 1 : k + 2] == [True]))]
+
+    own = [0] * len(labels)
+    for i in kept:
+        own[nodes[i]] += len(texts[i])
+    total, path, at = _summed(parents, own), [], 0
+    for node in range(1, len(labels)):
+        if parents[node] == at and 2 * total[node] > total[0] and re.split(r"[ .]+", labels[node][2:])[0] in _CONTAINERS:
+            path.append(labels[node])
+            at = node
+    return kept, "/".join(path)
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
@@ -170,23 +269,24 @@ def _parsed(pages: DataFrame) -> DataFrame:
             rows = []
             for html in batch.pop("html"):
                 shape, nodes, linked, texts = parse_page(html or "")
-                usable = content_nodes(shape)
-                marked = " + " in shape  # without an article, blocks of links are menus
-                kept = [i for i, node in enumerate(nodes) if usable[node] and (marked or not linked[i])]
-                rows.append((shape, [nodes[i] for i in kept], [texts[i] for i in kept]))
-            yield batch.assign(**dict(zip(("shape", "nodes", "blocks"), zip(*rows)))) if rows else batch.assign(shape="", nodes=None, blocks=None)
+                kept, layout = article_blocks(shape, nodes, linked, texts)
+                rows.append((layout, shape, [nodes[i] for i in kept], [texts[i] for i in kept]))
+            made = zip(*rows) if rows else [[]] * 4
+            yield batch.assign(**dict(zip(("layout", "shape", "nodes", "blocks"), made)))
 
     plain = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"))
-    return plain.mapInPandas(parse, plain.drop("html").schema.add("shape", "string")
-                             .add("nodes", T.ArrayType(T.IntegerType())).add("blocks", T.ArrayType(T.StringType())))
+    schema = plain.drop("html").schema.add("layout", "string").add("shape", "string")
+    schema = schema.add("nodes", T.ArrayType(T.IntegerType())).add("blocks", T.ArrayType(T.StringType()))
+    return plain.mapInPandas(parse, schema).withColumn("hashes", F.transform("blocks", lambda block: F.xxhash64(block))).withColumn(
+        "article", F.array_max(F.transform("blocks", lambda block: F.struct(F.length(block), F.xxhash64(block).alias("hash"))))["hash"])
 
 
 def _aligned(shapes: DataFrame) -> DataFrame:
     def aligned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch[["host", "shape"]].assign(places=[align(s, w) for s, w in zip(batch["shape"], batch["wrapper"])])
+            yield batch[["host", "layout", "shape"]].assign(places=[align(s, w) for s, w in zip(batch["shape"], batch["wrapper"])])
 
-    return shapes.select("host", "shape", "wrapper").mapInPandas(aligned, "host string, shape string, places array<int>")
+    return shapes.select("host", "layout", "shape", "wrapper").mapInPandas(aligned, "host string, layout string, shape string, places array<int>")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -196,25 +296,27 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     character references decoded and white space inside a block made one space.
     It is empty for a NULL or empty page and where nothing is content; broken
     markup is read as browsers do for the common cases. Pages without a host
-    are compared with each other. Repeated rows give repeated results.
+    are compared with each other. Pages with the same longest block count as
+    one article, so that copies of an article do not make it template. Repeated
+    rows give repeated results.
     """
     parsed = stored(_parsed(pages), "parsed_pages")
-    shapes = parsed.groupBy("host", "shape").agg(F.count("*").alias("n"))
-    wrappers = shapes.groupBy("host").agg(F.max(F.struct("n", "shape"))["shape"].alias("wrapper"))
-    places = stored(_aligned(join_groups(shapes, wrappers, ["host"])), "page_places")
-
-    # Places that hold one block: how many different articles share its text?
-    located = join_groups(parsed.select("host", "shape", "nodes", "blocks"), places, ["host", "shape"])
-    single = located.select("host", F.xxhash64("blocks").alias("article"), F.explode(F.expr(
-        "transform(filter(sequence(0, size(nodes)), i -> i < size(nodes) and not (nodes[i] <=> get(nodes, i - 1)) and not (nodes[i] <=> get(nodes, i + 1))), "
-        "i -> struct(places[nodes[i]] as place, xxhash64(blocks[i]) as text))")).alias("one"))
-    uses = single.where("one.place >= 0").select("host", "article", "one.*").distinct().groupBy("host", "place", "text").count()
-    fixed = (uses.groupBy("host", "place").agg(F.max("count").alias("most"), F.sum("count").alias("all"))
-             .where(f"all >= {MIN_ARTICLES} and most >= {TEMPLATE_SHARE} * all")
-             .groupBy("host").agg(F.collect_set("place").alias("template")))  # at most the wrapper's places
-    places = join_groups(places, fixed, ["host"], "left").select("host", "shape", F.expr(
-        "transform(places, place -> place >= 0 and array_contains(coalesce(template, array()), place))").alias("is_template"))
-
-    found = join_groups(parsed, stored(places, "page_templates"), ["host", "shape"])
-    text = F.expr("array_join(filter(blocks, (block, i) -> not is_template[nodes[i]]), '\n')")
+    shapes = parsed.groupBy("host", "layout", "shape").agg(F.count("*").alias("n"))
+    wrappers = shapes.groupBy("host", "layout").agg(F.max(F.struct("n", "shape"))["shape"].alias("wrapper"))
+    places = stored(_aligned(join_groups(shapes, wrappers, ["host", "layout"])), "page_places")
+
+    # How many different articles have a text in a place, and how many have any?
+    located = join_groups(parsed.select("host", "layout", "shape", "article", "nodes", "hashes"), places, ["host", "layout", "shape"])
+    blocks = located.select("host", "layout", "article", F.explode(F.expr(
+        "array_distinct(transform(hashes, (text, i) -> struct(places[nodes[i]] as place, text)))")).alias("block"))
+    blocks = blocks.where("block.place >= 0").select("host", "layout", "article", "block.*").distinct()
+    texts = blocks.groupBy("host", "layout", "place", "text").agg(F.count("*").alias("n")).where("n > 2")
+    articles = blocks.select("host", "layout", "place", "article").distinct().groupBy("host", "layout", "place").agg(F.count("*").alias("articles"))
+    template = (join_groups(texts, articles, ["host", "layout", "place"]).where(F.col("n") >= TEMPLATE_SHARE * (F.col("articles") + 1))
+                .groupBy("host", "layout").agg(F.collect_set(F.struct("place", "text")).alias("template")))  # a page's blocks at most, or little more
+
+    places = stored(join_groups(places, template, ["host", "layout"], "left"), "page_templates")
+    found = join_groups(parsed.drop("article"), places, ["host", "layout", "shape"])
+    text = F.expr("array_join(filter(blocks, (block, i) -> template is null or "
+                  "not array_contains(template, struct(places[nodes[i]] as place, hashes[i] as text))), '\n')")
     return found.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))

@@ -256,11 +256,11 @@ def test_best_cuts_have_the_least_cost():
 
 def test_main_text_without_template_and_noise(spark):
     page = lambda i: (f'<html><head><title>t</title><style>p{{}}</style></head><body><div class="top"><p>Our site</p></div><nav><ul><li><a href="/">Home {i}</a></ul></nav>'
-                      f'<div id="text"><h2>Title {i}</h2><p>First &amp; <b>bold</b>\n {i}<p>Second<script>var a="</p>"</script> part</div>'
+                      f'<div id="text"><h2>Title {i}</h2><p>First &amp; <b>bold</b>\n {i}<p>Second<script>var a="</p>"</script> part {i}</div>'
                       f'<form><p>Search</p></form><div class="comments"><p>Nice {i}</p></div><footer>&copy; {i}</footer>')
     rows = [(i, "http://a.example.org/", page(i)) for i in range(8)] + [(90, None, None), (91, "x", ""), (92, "http://b.example.org", "a < b &lt; c")]
     found = {r.page_id: r.text for r in page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert found == {i: f"Title {i}\nFirst & bold {i}\nSecond part" for i in range(8)} | {90: "", 91: "", 92: "a < b < c"}
+    assert found == {i: f"Title {i}\nFirst & bold {i}\nSecond part {i}" for i in range(8)} | {90: "", 91: "", 92: "a < b < c"}
 
 
 def test_main_text_of_a_page_that_leaves_out_the_end_of_its_head(spark):
