@@ -27,6 +27,14 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 #: A group's row is repeated this often for a join with its members, which spreads a large group over tasks.
 SALTS = 16
 
@@ -35,13 +43,16 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], how: str =
     """Bring each row what ``groups`` holds for its keys (one row per group; NULL is a key like any other).
 
     The rows of one group are dealt over ``SALTS`` join keys by their content,
-    so that a group with a large share of the rows is not one task's work.
+    so that a group with a large share of the rows is not one task's work. The
+    columns of ``rows`` stay as they are, whatever their names.
     """
     plain = [F.col(c) for c, kind in rows.dtypes if kind in ("bigint", "int", "double", "string", "boolean")]
-    salted = rows.withColumn("join_salt", F.pmod(F.xxhash64(*plain), F.lit(SALTS)).cast("int"))
-    repeated = groups.select(*[F.col(k).alias(f"of_{k}") for k in keys], *[c for c in groups.columns if c not in keys],
-                             F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("of_salt"))
-    same = salted["join_salt"] == repeated["of_salt"]
+    salt = free_name(rows, "join_salt")
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(*plain), F.lit(SALTS)).cast("int"))
+    repeated = groups.select(*[F.col(c).alias(f"of_{c}") for c in groups.columns],
+                             F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("of_join_salt"))
+    same = salted[salt] == repeated["of_join_salt"]
     for k in keys:
         same = same & salted[k].eqNullSafe(repeated[f"of_{k}"])
-    return salted.join(repeated, same, how).drop("join_salt", "of_salt", *[f"of_{k}" for k in keys])
+    return salted.join(repeated, same, how).select(*[salted[c] for c in rows.columns],
+                                                   *[repeated[f"of_{c}"].alias(c) for c in groups.columns if c not in keys])

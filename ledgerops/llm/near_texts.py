@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerops.llm.common import join_groups, stored
+from ledgerops.llm.common import free_name, join_groups, stored
 from ledgerops.llm.graphs import bucket_blocks, components, map_cells
 from ledgerops.llm.shingles import common_counts, mix64, shingle_set, similarity_at_least
 
@@ -210,6 +210,7 @@ def one_of_each(docs: DataFrame, percent: int = MIN_SIMILARITY_PERCENT) -> DataF
     """
     judged = near_duplicates(docs, percent).where("kept")
     chosen = judged.groupBy("text_group", F.col("component_id").alias("of_doc")).agg(F.min("text_hash").alias("of_hash"))
-    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
-    same = (hashed["text_hash"] == chosen["of_hash"]) & hashed["doc_id"].eqNullSafe(chosen["of_doc"])
-    return hashed.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "text_hash"]).select(*docs.columns)
+    name = free_name(docs, "text_hash")
+    hashed = docs.withColumn(name, F.xxhash64("text"))
+    same = (hashed[name] == chosen["of_hash"]) & hashed["doc_id"].eqNullSafe(chosen["of_doc"])
+    return hashed.join(chosen, same, "left_semi").dropDuplicates(["doc_id", name]).select(*docs.columns)

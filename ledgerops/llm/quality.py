@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerops.llm.common import join_groups, stored
+from ledgerops.llm.common import free_name, join_groups, stored
 
 MIN_WORDS = 50
 #: Largest share of words in repeated 3-word windows, in percent.
@@ -66,13 +66,14 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     than once in the text. Columns of the same name are replaced.
     """
     whole = F.coalesce("text", F.lit(""))
-    found = docs.withColumn("text_measures", F.expr(_MEASURE.replace("from text", "from coalesce(text, '')")))
+    measures = free_name(docs, "text_measures")
+    found = docs.withColumn(measures, F.expr(_MEASURE.replace("from text", "from coalesce(text, '')")))
     lines = F.transform(F.array(F.expr(_LINES)), lambda x: F.size(x) - F.size(F.array_distinct(x)))
     found = found.withColumns({
-        **{name: F.col("text_measures")[name].cast("long") for name in ("n_words", "word_chars", "n_repeat_words")},
+        **{name: F.col(measures)[name].cast("long") for name in ("n_words", "word_chars", "n_repeat_words")},
         "n_symbols": F.regexp_count(whole, F.lit("[#*$%&|<>]")).cast("long"),
         "n_dup_lines": F.coalesce(F.get(lines, F.lit(0)), F.lit(0)).cast("long")})
-    return found.drop("text_measures")
+    return found.drop(measures)
 
 
 def _pairs() -> list[tuple[int, int]]:
@@ -132,12 +133,16 @@ def judge_quality(docs: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFr
     half of their words in repeated windows; they are not kept and do not
     take part in the estimates. Others are kept unless their squared distance
     from the bulk of their language and source exceeds ``max_distance``.
-    Repeated rows count each; an empty table gives an empty result.
+    Repeated rows count each; an empty table gives an empty result. Columns that
+    exist under an added name are replaced.
     """
     columns = [c for c in docs.columns if c not in ("base_failed", "distance", "kept")]
     measured = docs.withColumn(
         "base_failed", F.expr(f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words"))
-    vectors = measured.withColumns({f"x{i}": F.when(~F.col("base_failed"), F.expr(x)) for i, (x, _) in enumerate(FEATURES.values())})
+    # The row itself travels as one column, so that its names meet none of the estimate's.
+    vectors = measured.select(
+        F.struct(*columns).alias("row"), F.monotonically_increasing_id().alias("number"), "lang", "source", "base_failed",
+        *[F.when(~F.col("base_failed"), F.expr(x)).alias(f"x{i}") for i, (x, _) in enumerate(FEATURES.values())])
     vectors = stored(vectors, "quality_statistics")
 
     usable = vectors.where("not base_failed").select("lang", "source", *[f"x{i}" for i in range(len(FEATURES))])
@@ -148,4 +153,4 @@ def judge_quality(docs: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFr
               .withColumn("centre", F.when(F.col("n") >= MIN_GROUP, F.col("centre")).otherwise(F.col("wide"))).drop("of_lang", "wide"))
     judged = join_groups(vectors, chosen, ["lang", "source"], "left").withColumn("distance", F.expr(_distance("centre")))
     judged = judged.withColumn("kept", F.expr(f"not base_failed and coalesce(distance, 0) <= {max_distance}"))
-    return judged.select(*columns, "base_failed", "distance", "kept")
+    return judged.select("row.*", "base_failed", "distance", "kept")

@@ -25,15 +25,18 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEX_RUN = re.compile(r"[0-9a-f]{24,}")
 MIN_ASSIGNED, MIN_ACCESS = 6, 20
 
-#: A credential word; ahead of it what may link it to its value, and the value, which may be a credential word of its own.
+#: A credential word and ahead of it what may link it to its value, up to the value's start. The value may be a credential word of its own.
 CONTEXT = re.compile(
     r"""\b(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_ -]?key|credentials?|private[_ -]?key|auth|bearer|login)(?=["']?"""
-    r"""(?:\x20*(?:[:=]|=>|->)\x20*|\x20+is:?\x20+|\x20+)["'`]?([^\s"'`<>,;]{8,}))""", re.IGNORECASE | re.ASCII)
+    r"""(?:\x20*(?:[:=]|=>|->)\x20*|\x20+is:?\x20+|\x20+)["'`]?()[^\s"'`<>,;]{8})""", re.IGNORECASE | re.ASCII)
+_VALUE = re.compile(r"""[^\s"'`<>,;]+""", re.ASCII)
 
 #: Every match of ASSIGNMENT or CONTEXT has one of these in lower case.
 _CREDENTIAL_WORDS = ("pass", "pwd", "secret", "token", "api", "credential", "private", "auth", "bearer", "login")
 #: A value with a digit or an inner capital is no prose.
 _MIXED = re.compile(r"\d|[a-z][A-Z]")
+#: Nor is one with a symbol that joins no words, unless it is an address.
+_SYMBOL = re.compile(r"[#$%*+=@^_|~\\]")
 #: Prose joins at most this many words of four or more letters without a space; passphrases join more.
 _PROSE_WORDS = 3
 #: Begin web addresses, which often follow "login".
@@ -82,13 +85,16 @@ def _prose(value: str) -> bool:
     if _MIXED.search(value):
         return False
     runs, long = re.findall(r"[^\W\d_]+", value.lower()), 0
+    address = bool(runs) and runs[0] in _ADDRESS_WORDS and "@" not in value
+    if _SYMBOL.search(value) and not address:
+        return False
     for run in runs:
         if run[0] > "\u024f":
             continue
         if not (run in _ADDRESS_WORDS or run in _RANKS or _pronounceable(run) or len(run) < 3 and any(c in _VOWELS for c in run)):
             return False
         long += len(run) > 3
-    return bool(runs) and long <= _PROSE_WORDS
+    return address or bool(runs) and long <= _PROSE_WORDS
 
 
 def _runs(low: str) -> Iterator[tuple[int, int]]:
@@ -143,16 +149,20 @@ def find_secrets(text: str, min_guesses: float = MIN_GUESSES_LOG10) -> list[tupl
         return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]))) if found else found
     found += [("assign", *m.span()) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= MIN_ASSIGNED]
     found.sort(key=lambda s: (s[1], KINDS.index(s[0])))
-    more, at = [], 0
+    more, at, end, judged = [], 0, 0, 0
     for m in CONTEXT.finditer(text):
-        start, end = m.span(1)
-        if more and start < more[-1][2]:  # part of a secret, as in auth:pwd=...
+        start = m.start(1)
+        if start < judged:  # part of a value that was judged as a whole, as in auth:pwd=...
             continue
+        if start >= end:
+            end = _VALUE.match(text, start).end()
         while at < len(found) and found[at][2] <= start:
             at += 1
         covered = any(s[1] < end and start < s[2] for s in found[max(0, at - 2) : at + 3])
-        value = m[1].rstrip(".!?:)")
-        if not covered and guess_cost(value) >= min_guesses and not _prose(value):
+        if covered:
+            continue
+        value, judged = text[start:end].rstrip(".!?:)"), end
+        if guess_cost(value) >= min_guesses and not _prose(value):
             more.append(("guess", start, start + len(value)))
     return sorted(found + more, key=lambda s: (s[1], KINDS.index(s[0]))) if more else found
 

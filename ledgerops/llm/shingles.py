@@ -42,6 +42,20 @@ def _word_hashes(data: np.ndarray) -> np.ndarray:
     return mix64((sums[ends] - sums[starts]) * down[starts])
 
 
+def _long_word(data: np.ndarray, at: int) -> tuple[np.ndarray, int]:
+    """Hash and end of the word that starts at ``at``, a segment at a time; equal to what :func:`_word_hashes` gives."""
+    total, power, gaps = 0, 1, []
+    while at < len(data) and not len(gaps):
+        piece = data[at : at + _SEGMENT]
+        gaps = np.flatnonzero((piece == 32) | ((piece >= 9) & (piece <= 13)))
+        piece = piece[: gaps[0]] if len(gaps) else piece
+        piece = piece + 32 * ((piece >= 65) & (piece <= 90)).astype(np.uint8)
+        total += int((piece * _powers()[0][: len(piece)]).sum(dtype=np.uint64)) * power
+        power = power * pow(_BASE, len(piece), 1 << 64) % (1 << 64)
+        at += len(piece)
+    return mix64(np.array([total % (1 << 64)], np.uint64)), at
+
+
 def shingle_set(text: str | None) -> np.ndarray:
     """Sorted distinct hashes of the text's 5-word shingles, A-Z lower-cased.
 
@@ -60,8 +74,10 @@ def shingle_set(text: str | None) -> np.ndarray:
             if end < len(data):  # back to the last white space
                 piece = data[at:end]
                 gaps = np.flatnonzero((piece == 32) | ((piece >= 9) & (piece <= 13)))
-                if not len(gaps):  # one word longer than a segment: its parts stand for it
-                    gaps = [len(piece) - 1]
+                if not len(gaps):
+                    word, at = _long_word(data, at)
+                    parts.append(word)
+                    continue
                 end = at + int(gaps[-1]) + 1
             parts.append(_word_hashes(data[at:end]))
             at = end

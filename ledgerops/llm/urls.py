@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerops.llm.common import join_groups, stored
+from ledgerops.llm.common import free_name, join_groups, stored
 
 #: (verdict, host, path prefix)
 RULES = (
@@ -154,5 +154,6 @@ def filter_urls(pages: DataFrame, rules=RULES, seed_terms=SEED_TERMS) -> DataFra
     for accepted, step, n in counted.collect():  # scores lie within 40 of 0
         steps[accepted][step] = n
     least = _threshold(steps[True], steps[False])
-    judged = join_groups(judged.drop("url_score").withColumn("url_key", key), scores.select("url_key", "url_score"), ["url_key"]).drop("url_key")
+    judged, name = judged.drop("url_score"), free_name(judged, "url_key")
+    judged = join_groups(judged.withColumn(name, key), scores.select(F.col("url_key").alias(name), "url_score"), [name]).drop(name)
     return judged.withColumn("verdict", F.coalesce("verdict", F.when(F.col("url_score") >= least, "allow").otherwise("block")))
