@@ -139,6 +139,19 @@ def test_url_scores_look_back_five_characters(spark):
     assert min(r.url_score for r in rows[:300]) > max(r.url_score for r in rows[600:])
 
 
+def test_many_different_urls_are_not_collected_on_the_driver(spark, monkeypatch):
+    draw = random.Random(5)
+    word = lambda: "".join(draw.choices("abcdefghijklmnop", k=12))
+    table = spark.createDataFrame([(i, f"http://{draw.choice(['casino', 'news'])}.example.org/{word()}") for i in range(3000)], "page_id long, url string")
+    expected = urls.filter_urls(table).orderBy("page_id").collect()  # few enough runs of characters to send them to every task
+    monkeypatch.setattr(urls, "BROADCAST_GRAMS", 1000)
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "2MB")
+    try:
+        assert urls.filter_urls(table).orderBy("page_id").collect() == expected
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def test_packed_ids_read_back_what_the_tokenizer_gives(spark, docs, scratch):
     from tokenizers import Tokenizer
 
